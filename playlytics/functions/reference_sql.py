@@ -1,0 +1,32 @@
+"""DuckDB expressions that state the event-time rules in plain SQL.
+
+The analytic queries keep DuckDB statements beside their code as an independent
+statement of what they return; these fragments spell out the shared time rules once.
+"""
+
+# ISO-8601 text -> naive UTC timestamp, NULL for any other text.
+_ISO = (r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?")
+_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+
+
+def iso_ts(c: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({c}, '{_ISO}') THEN make_timestamp(epoch_us("
+            f"try_cast(CASE WHEN regexp_matches({c}, '{_ZONE}') THEN {c} ELSE {c} || 'Z' END"
+            f" AS TIMESTAMPTZ))) END)")
+
+
+def iso_date(c: str) -> str:
+    return f"CAST({iso_ts(c)} AS DATE)"
+
+
+def epoch_ts(c: str) -> str:
+    return (f"(CASE WHEN {c} BETWEEN -62135596800 AND 253402300799 "
+            f"THEN make_timestamp({c} * 1000000) END)")
+
+
+def epoch_date(c: str) -> str:
+    return f"CAST({epoch_ts(c)} AS DATE)"
+
+
+def device_norm(c: str = "device_type") -> str:
+    return f"trim(lower({c}), ' ')"
