@@ -54,9 +54,11 @@ def write_csv_result(df: DataFrame, path: str) -> None:
     by a single task to give one file.
     """
     spark = df.sparkSession
-    header = spark.createDataFrame([(",".join(df.columns),)], "value string")
-    body = df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns]).alias("value"))
-    header.union(body).coalesce(1).write.mode("overwrite").text(path)
+    header = spark.createDataFrame([(0, ",".join(df.columns))], "_part int, value string")
+    body = df.select(F.lit(1).alias("_part"),
+                     F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns]).alias("value"))
+    lines = header.unionByName(body).repartition(1).sortWithinPartitions("_part")
+    lines.select("value").write.mode("overwrite").text(path)
 
 
 def read_csv_result(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:

@@ -11,16 +11,19 @@ from playlytics.sinks.files import compact_by
 from playlytics.sources.catalog import quote
 
 
-def write_catalog_table(df: DataFrame, table: str, path: str, by: tuple[str, ...] = (),
-                        mode: str = "overwrite") -> DataFrame:
-    """Write Snappy Parquet at ``path`` and register it (with its partitions) as ``table``.
+def write_catalog_table(df: DataFrame, table: str, path: str | None = None,
+                        by: tuple[str, ...] = (), mode: str = "overwrite") -> DataFrame:
+    """Write Snappy Parquet and register it, with its partitions, as ``table``.
 
-    An overwrite replaces the table's contents, so a full rerun never duplicates rows.
+    Without ``path`` the table is managed and lives under its database's location; with
+    it the table is external. An overwrite replaces the table's contents, so a full
+    rerun never duplicates rows.
     """
     spark = df.sparkSession
     out = compact_by(df, *by) if by else df
-    writer = out.write.mode(mode).format("parquet").option("compression", "snappy").option(
-        "path", path)
+    writer = out.write.mode(mode).format("parquet").option("compression", "snappy")
+    if path:
+        writer = writer.option("path", path)
     if by:
         writer = writer.partitionBy(*by)
     writer.saveAsTable(table)
