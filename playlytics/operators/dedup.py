@@ -20,3 +20,10 @@ def dedup_events(events: DataFrame, key: str = "event_id",
     picked = events.groupBy(key).agg(first)
     return picked.select(*[F.col(key) if c == key else F.col(f"_first.{c}").alias(c)
                            for c in events.columns])
+
+
+DEDUP_EVENTS_SQL = """
+SELECT * FROM player_events
+QUALIFY row_number() OVER (PARTITION BY event_id
+                           ORDER BY ingest_year, ingest_month, ingest_day, ingest_hour) = 1
+"""

@@ -88,3 +88,22 @@ def unified_events(player: DataFrame, epoch: DataFrame) -> DataFrame:
         epoch_time(F.col("event_ts")).alias("event_ts"))
     both = iso.unionByName(ep)
     return both.withColumn("event_date", utc_date(F.col("event_ts")))
+
+
+def _unified_sql() -> str:
+    from playlytics.functions import reference_sql as R
+    return f"""
+WITH u AS (
+  SELECT 'iso' AS source, event_id, user_id, title_id, event_type, country,
+         {R.device_norm()} AS device_type_norm, position_seconds,
+         {R.iso_ts('event_timestamp')} AS event_ts
+  FROM player_events
+  UNION ALL
+  SELECT 'epoch', NULL, 'user_' || user_id, 'title_' || title_id, event_type, country,
+         {R.device_norm()}, playback_position_sec, {R.epoch_ts('event_ts')}
+  FROM epoch_events)
+SELECT *, CAST(event_ts AS DATE) AS event_date FROM u
+"""
+
+
+UNIFIED_EVENTS_SQL = _unified_sql()

@@ -72,3 +72,29 @@ def session_summary(sessions: DataFrame) -> DataFrame:
         F.avg(seconds).alias("avg_seconds"),
         F.avg("events").cast("double").alias("avg_events"),
         F.countDistinct("user_id").alias("users"))
+
+
+def _sessions_sql() -> str:
+    from playlytics.functions import reference_sql as R
+    return f"""
+WITH e AS (SELECT user_id, {R.iso_ts('event_timestamp')} AS ts, title_id FROM player_events),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS fresh
+      FROM e WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+s AS (SELECT *, sum(fresh) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING)
+                AS sid FROM g)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS events,
+       count(DISTINCT title_id)::BIGINT AS titles
+FROM s GROUP BY user_id, sid
+"""
+
+
+PLAYBACK_SESSIONS_SQL = _sessions_sql()
+
+SESSION_SUMMARY_SQL = f"""
+WITH p AS ({PLAYBACK_SESSIONS_SQL})
+SELECT CAST(session_start AS DATE) AS session_date, count(*)::BIGINT AS sessions,
+       avg((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS avg_seconds,
+       avg(events)::DOUBLE AS avg_events, count(DISTINCT user_id)::BIGINT AS users
+FROM p GROUP BY 1
+"""

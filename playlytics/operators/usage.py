@@ -64,9 +64,20 @@ def normalize_phrase_udf() -> F.Column:
 
 
 def search_query_counts(events: DataFrame, search_type: str = "search") -> DataFrame:
+    """Searches and searching users per normalized phrase.
+
+    Pure-ASCII phrases, which Unicode normalization cannot change, are normalized with
+    JVM string functions; only the others take the vectorized Python path.
+    """
     searches = events.where((F.col("event_type") == F.lit(search_type))
-                            & F.col("search_query").isNotNull())
-    phrases = searches.select(normalize_phrase_udf()("search_query").alias("query"), "user_id")
+                            & F.col("search_query").isNotNull()).select("search_query", "user_id")
+    ascii_only = F.col("search_query").rlike(r"^[\x00-\x7F]*$")
+    plain = searches.where(ascii_only).select(
+        F.trim(F.regexp_replace(F.lower("search_query"), r"[\s\x1c-\x1f]+", " ")).alias("query"),
+        "user_id")
+    other = searches.where(~ascii_only).select(
+        normalize_phrase_udf()("search_query").alias("query"), "user_id")
+    phrases = plain.unionByName(other)
     return phrases.where(F.col("query") != "").groupBy("query").agg(
         _count().alias("searches"), F.countDistinct("user_id").alias("users"))
 
@@ -291,3 +302,12 @@ SELECT shard_id, sum(n)::BIGINT AS records, count(partition_key)::BIGINT AS keys
        max(n)::BIGINT AS top_key_records, (max(n) / sum(n))::DOUBLE AS top_key_share
 FROM k GROUP BY 1
 """
+
+SEARCH_QUERY_COUNTS_SQL = """
+WITH q AS (
+  SELECT trim(regexp_replace(lower(nfc_normalize(search_query)), '\\s+', ' ', 'g')) AS query,
+         user_id
+  FROM player_events WHERE event_type = 'search' AND search_query IS NOT NULL)
+SELECT query, count(*)::BIGINT AS searches, count(DISTINCT user_id)::BIGINT AS users
+FROM q WHERE query <> '' GROUP BY query
+"""

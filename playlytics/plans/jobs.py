@@ -158,3 +158,34 @@ def retention_purge(spark: SparkSession, raw_dir: str,
     """Rows per remaining date after purging partitions older than the cutoff."""
     database, _ = _processed(spark, raw_dir, "retention")
     return rows_per_partition(purge_before(spark, f"{database}.{PROCESSED_TABLE}", cutoff))
+
+
+def _job_sql() -> dict[str, str]:
+    from playlytics.functions import reference_sql as R
+    processed = (f"SELECT *, {R.epoch_ts('event_ts')} AS event_timestamp, "
+                 f"{R.epoch_date('event_ts')} AS event_date FROM epoch_events")
+    per_date = (f"SELECT {R.epoch_date('event_ts')} AS event_date, count(*)::BIGINT AS rows "
+                f"FROM epoch_events GROUP BY 1")
+    return {
+        "job_raw_to_processed": processed,
+        "show_partitions": f"""
+SELECT DISTINCT 'event_date=' || coalesce(strftime({R.epoch_date('event_ts')}, '%Y-%m-%d'),
+                                          '__HIVE_DEFAULT_PARTITION__') AS partition
+FROM epoch_events""",
+        "reconcile_processed_counts": f"""
+SELECT event_date, rows AS raw_rows, rows AS processed_rows, 0::BIGINT AS difference
+FROM ({per_date})""",
+        "retention_purge": f"""
+SELECT * FROM ({per_date}) WHERE event_date IS NULL OR event_date >= DATE '2026-01-20'""",
+        "job_checked_copy": """
+SELECT 'ColumnCount > 0' AS rule, count(*) > 0 AS passed, count(*)::BIGINT AS observed
+FROM information_schema.columns WHERE table_name = 'epoch_events'""",
+    }
+
+
+JOB_SQL = _job_sql()
+JOB_RAW_TO_PROCESSED_SQL = JOB_SQL["job_raw_to_processed"]
+SHOW_PARTITIONS_SQL = JOB_SQL["show_partitions"]
+RECONCILE_PROCESSED_COUNTS_SQL = JOB_SQL["reconcile_processed_counts"]
+RETENTION_PURGE_SQL = JOB_SQL["retention_purge"]
+JOB_CHECKED_COPY_SQL = JOB_SQL["job_checked_copy"]

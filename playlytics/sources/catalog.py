@@ -43,21 +43,22 @@ def infer_and_register(spark: SparkSession, location: str, table: str,
     """Infer one schema from all files under ``location``, register or refresh the table
     over it, and make every partition folder visible. Returns the table.
 
-    A refresh re-infers the schema: new top-level fields are added as nullable columns,
-    and new folders are registered; existing rows are unchanged.
+    A refresh re-infers the schema: new top-level fields appear as nullable columns, a
+    field that now also holds text becomes a string column, and new folders are
+    registered; the files themselves are never touched.
     """
     inferred = spark.read.format(fmt).load(location)
     data_fields = [f for f in inferred.schema.fields if f.name not in partitioned_by]
     part_fields = [inferred.schema[p] for p in partitioned_by]
-    if not spark.catalog.tableExists(table):
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields
-                        + part_fields)
-        register_external(spark, table, location, fmt, ddl, partitioned_by)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields + part_fields)
+    if spark.catalog.tableExists(table):
+        current = [(f.name, f.dataType) for f in spark.table(table).schema.fields]
+        if current != [(f.name, f.dataType) for f in data_fields + part_fields]:
+            # New fields or a widened type (integers, then text): declare the external
+            # table again with the inferred schema; its files stay where they are.
+            spark.sql(f"DROP TABLE {quote(table)}")
+            register_external(spark, table, location, fmt, ddl, partitioned_by)
     else:
-        known = {f.name for f in spark.table(table).schema.fields}
-        new = [f for f in data_fields if f.name not in known]
-        if new:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
-            spark.sql(f"ALTER TABLE {quote(table)} ADD COLUMNS ({cols})")
+        register_external(spark, table, location, fmt, ddl, partitioned_by)
     repair_partitions(spark, table)
     return spark.table(table)
