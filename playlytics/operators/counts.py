@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from playlytics.functions import epoch_date, iso_time, normalize_device, utc_date
+from playlytics.functions.time import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 from playlytics.functions import reference_sql as R
 
 
@@ -77,10 +78,20 @@ def completion_rate(events: DataFrame, complete_type: str = "complete", k: int =
     return top_k(rate, "completion_rate", "title_id", k)
 
 
+def _day_seconds(day: dt.date) -> tuple[int, int]:
+    start = (day - dt.date(1970, 1, 1)).days * 86400
+    return start, start + 86399
+
+
 def events_on_date(epoch: DataFrame, day: dt.date) -> DataFrame:
-    """All rows of one UTC event date, with the date column; no row limit."""
-    dated = epoch.withColumn("event_date", epoch_date("event_ts"))
-    return dated.where(F.col("event_date") == F.lit(day))
+    """All rows of one UTC event date, with the date column; no row limit.
+
+    The date test is stated as a range on the raw epoch column, which the Parquet scan
+    can check against row-group statistics.
+    """
+    lo, hi = _day_seconds(day)
+    rows = epoch.where(F.col("event_ts").between(lo, hi))
+    return rows.withColumn("event_date", epoch_date("event_ts"))
 
 
 def events_on_partition(processed: DataFrame, day: dt.date) -> DataFrame:
@@ -89,8 +100,10 @@ def events_on_partition(processed: DataFrame, day: dt.date) -> DataFrame:
 
 
 def null_date_events(epoch: DataFrame) -> DataFrame:
-    """Rows whose epoch time gives no date (NULL, or outside years 1 to 9999)."""
-    return epoch.where(epoch_date("event_ts").isNull())
+    """Rows whose epoch time gives no date (NULL, or outside years 1 to 9999), stated on
+    the raw column so the scan can push the test down."""
+    ts = F.col("event_ts")
+    return epoch.where(ts.isNull() | (ts < F.lit(MIN_EPOCH_SECONDS)) | (ts > F.lit(MAX_EPOCH_SECONDS)))
 
 
 def preview(df: DataFrame, n: int = 10) -> DataFrame:

@@ -3,7 +3,8 @@
 A session is a maximal run of a user's events in which each event follows the previous
 one by at most the gap. To keep a very active user from landing in one task, events are
 first cut into sessions within (user, hour) chunks; those local sessions, a few per
-chunk, are then chained across chunks with a second, much smaller window per user.
+chunk and title, are then chained across chunks with a second, much smaller window per
+user.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ CHUNK_MICROS = 3_600_000_000
 
 def _gap_sessions(df: DataFrame, part: list[str], start: str, end: str, gap_us: int,
                   out: str) -> DataFrame:
-    """Number runs of intervals ordered by start: a new run when start - previous end > gap."""
+    """Number runs of intervals ordered by start: a new run begins when an interval
+    starts more than the gap after every earlier interval of the partition has ended.
+    Intervals may overlap; the running maximum of earlier ends handles that."""
     w = Window.partitionBy(*part).orderBy(start, end)
-    prev_end = F.lag(end).over(w)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    prev_end = F.max(end).over(before)
     fresh = (prev_end.isNull() | ((F.col(start) - prev_end) > F.lit(gap_us))).cast("int")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn("_fresh", fresh).withColumn(out, F.sum("_fresh").over(running)).drop(
@@ -29,7 +33,13 @@ def _gap_sessions(df: DataFrame, part: list[str], start: str, end: str, gap_us:
 
 def sessionize(events: DataFrame, gap_seconds: int = 1800, user: str = "user_id",
                ts: str = "event_ts", title: str | None = "title_id") -> DataFrame:
-    """One row per session: user, session_start, session_end, events[, titles]."""
+    """One row per session: user, session_start, session_end, events[, titles].
+
+    Events are first cut into sessions within (user, hour) chunks and aggregated per
+    (local session, title). Those pieces, far fewer than the events, are then chained per
+    user: a piece joins the running session unless it starts more than the gap after all
+    earlier pieces ended. One scan, one aggregate of the events, no join.
+    """
     gap_us = gap_seconds * 1_000_000
     cols = [user, ts] + ([title] if title else [])
     e = (events.where(F.col(ts).isNotNull()).select(*cols)
@@ -37,26 +47,18 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, user: str = "user_id"
          .withColumn("_chunk", F.floor(F.col("_t") / F.lit(CHUNK_MICROS))))
     e = _gap_sessions(e.withColumn("_t2", F.col("_t")), [user, "_chunk"], "_t", "_t2",
                       gap_us, "_local").drop("_t2")
-    local_keys = [user, "_chunk", "_local"]
-    local = e.groupBy(*local_keys).agg(
-        F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("_n"))
-    chained = _gap_sessions(local, [user], "_s", "_e", gap_us, "_sid")
-    starts = Window.partitionBy(user, "_sid")
-    chained = chained.withColumn("_start", F.min("_s").over(starts))
-    sessions = chained.groupBy(user, "_start").agg(
-        F.max("_e").alias("_end"), F.sum("_n").alias("events"))
-    result = sessions.select(
+    pieces = e.groupBy(user, "_chunk", "_local", *([title] if title else [])).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_s"), F.max("_t").alias("_e"))
+    chained = _gap_sessions(pieces, [user], "_s", "_e", gap_us, "_sid")
+    figures = [F.min("_s").alias("_start"), F.max("_e").alias("_end"),
+               F.sum("_n").cast("long").alias("events")]
+    if title:
+        figures.append(F.countDistinct(title).alias("titles"))
+    sessions = chained.groupBy(user, "_sid").agg(*figures)
+    return sessions.select(
         user, F.timestamp_micros("_start").alias("session_start"),
-        F.timestamp_micros("_end").alias("session_end"), F.col("events").cast("long"))
-    if not title:
-        return result
-    mapping = chained.select(*local_keys, "_start")
-    titled = (e.where(F.col(title).isNotNull()).select(*local_keys, title).distinct()
-              .join(mapping, local_keys)
-              .groupBy(user, "_start").agg(F.countDistinct(title).alias("titles"))
-              .select(user, F.timestamp_micros("_start").alias("session_start"), "titles"))
-    return (result.join(titled, [user, "session_start"], "left")
-            .withColumn("titles", F.coalesce(F.col("titles"), F.lit(0)).cast("long")))
+        F.timestamp_micros("_end").alias("session_end"), "events",
+        *(["titles"] if title else []))
 
 
 def playback_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
