@@ -8,7 +8,7 @@ parsing it as an array of objects rejects both cut-off and doubled records in on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from playlytics.functions.text import strip_ws
@@ -39,6 +39,30 @@ def is_one_object(c) -> Column:
     return parse_object(c, empty).isNotNull()
 
 
+def with_parsed_records(df: DataFrame, schema: T.StructType, data: str = "data",
+                        integer_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Parse each record once and keep the pieces as columns.
+
+    Adds ``_rec`` (the fields as a struct, NULL unless the text is exactly one JSON
+    object), ``_keys`` (its top-level field names) and, when ``integer_fields`` are
+    given, ``_int`` (those fields as bigint when they hold JSON integers, else NULL).
+    Each step is its own projection, so the text is stripped and parsed once per record
+    however many fields later read it.
+    """
+    out = df.withColumn("_t", stripped_data(data))
+    out = out.withColumn("_arr", F.from_json(F.concat(F.lit("["), F.col("_t"), F.lit("]")),
+                                             T.ArrayType(schema)))
+    one = F.col("_t").startswith("{") & (F.size("_arr") == 1)
+    out = out.withColumn("_one", F.coalesce(one, F.lit(False)))
+    out = out.withColumns({
+        "_rec": F.when(F.col("_one"), F.col("_arr").getItem(0)),
+        "_keys": F.when(F.col("_one"), F.json_object_keys(F.col("_t")))})
+    if integer_fields:
+        ints = T.StructType([T.StructField(n, T.LongType(), True) for n in integer_fields])
+        out = out.withColumn("_int", F.when(F.col("_one"), F.from_json(F.col("_t"), ints)))
+    return out.drop("_arr")
+
+
 def record_keys(c) -> Column:
     """Top-level field names of a record that is one JSON object, else NULL."""
     t = stripped_data(c)

@@ -14,9 +14,13 @@ def normalize_device(c="device_type") -> Column:
     return F.trim(F.lower(_col(c)))
 
 
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def completion_flag(c="event_type", literal: str = "complete") -> Column:

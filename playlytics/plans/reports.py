@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators import (anomalies, counts, dedup, enrich, households, quality,
-                                  records, sessions, sketches, usage)
+                                  records, sessions, sketches, trends, usage)
 from playlytics.session import use_utc
 from playlytics.sources import read_raw_table
 
@@ -184,3 +184,15 @@ def session_summary(spark, raw_dir):
 
 def retain_raw_payload(spark, raw_dir):
     return records.retain_raw_payload(stream_records(spark, raw_dir))
+
+
+def user_retention_cohorts(spark, raw_dir):
+    return trends.user_retention_cohorts(player_events(spark, raw_dir))
+
+
+def completion_by_device(spark, raw_dir):
+    return trends.completion_by_device(player_events(spark, raw_dir))
+
+
+def title_trending(spark, raw_dir):
+    return trends.title_trending(player_events(spark, raw_dir))

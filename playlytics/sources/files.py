@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from playlytics.functions import parse_object
+from playlytics.functions.records import with_parsed_records
 
 
 def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,7 +52,6 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType,
     NULL fields with the line in ``corrupt_column``; Spark's own JSON reader would keep
     only the first of two objects and drop the second without notice.
     """
-    lines = spark.read.text(path)
-    parsed = parse_object(F.col("value"), schema)
-    return lines.select(*[parsed.getField(f.name).alias(f.name) for f in schema.fields],
-                        F.when(parsed.isNull(), F.col("value")).alias(corrupt_column))
+    parsed = with_parsed_records(spark.read.text(path), schema, "value")
+    return parsed.select(*[F.col(f"_rec.{f.name}").alias(f.name) for f in schema.fields],
+                         F.when(~F.col("_one"), F.col("value")).alias(corrupt_column))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from playlytics.operators import counts, quality, rollup, usage
+from playlytics.operators import (anomalies, counts, dedup, enrich, quality, records,
+                                  rollup, sessions, trends, usage)
 from playlytics.plans import reports
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -32,6 +33,17 @@ CASES = [
     (reports.partition_key_skew, usage.PARTITION_KEY_SKEW_SQL, False),
     (reports.dq_row_outcomes, quality.DQ_ROW_OUTCOMES_SQL, False),
     (reports.partition_health, quality.PARTITION_HEALTH_SQL, False),
+    (reports.schema_drift, quality.SCHEMA_DRIFT_SQL, False),
+    (reports.search_query_counts, usage.SEARCH_QUERY_COUNTS_SQL, False),
+    (reports.dedup_events, dedup.DEDUP_EVENTS_SQL, False),
+    (reports.unified_events, enrich.UNIFIED_EVENTS_SQL, False),
+    (reports.daily_volume_anomalies, anomalies.DAILY_VOLUME_ANOMALIES_SQL, False),
+    (reports.playback_sessions, sessions.PLAYBACK_SESSIONS_SQL, False),
+    (reports.session_summary, sessions.SESSION_SUMMARY_SQL, False),
+    (reports.retain_raw_payload, records.RETAIN_RAW_PAYLOAD_SQL, False),
+    (reports.user_retention_cohorts, trends.USER_RETENTION_COHORTS_SQL, False),
+    (reports.completion_by_device, trends.COMPLETION_BY_DEVICE_SQL, False),
+    (reports.title_trending, trends.TITLE_TRENDING_SQL, False),
 ]
 
 
