@@ -39,6 +39,11 @@ def is_one_object(c) -> Column:
     return parse_object(c, empty).isNotNull()
 
 
+# A one-field schema for parses that only test whether a record is one JSON object; the
+# parser handles it faster than an empty struct.
+VALIDITY_SCHEMA = T.StructType([T.StructField("event_id", T.StringType(), True)])
+
+
 def with_parsed_records(df: DataFrame, schema: T.StructType, data: str = "data",
                         integer_fields: tuple[str, ...] = ()) -> DataFrame:
     """Parse each record once and keep the pieces as columns.

@@ -19,12 +19,17 @@ def household_components(events: DataFrame, user: str = "user_id",
     ensure_checkpoint_dir(spark)
     users = events.where(F.col(user).isNotNull()).select(user).distinct()
     edges = (events.where(F.col(user).isNotNull() & F.col(profile).isNotNull())
-             .select(user, profile).distinct().checkpoint())
-    labels = users.select(user, F.col(user).alias("label")).checkpoint()
+             .select(user, profile).distinct())
+    # A profile seen with one user links nobody; only shared profiles join households,
+    # so the rounds run on the (usually small) graph of shared profiles.
+    shared = edges.groupBy(profile).agg(F.count(F.lit(1)).alias("_users")).where(
+        F.col("_users") > 1).select(profile)
+    links = edges.join(shared, profile, "left_semi").checkpoint()
+    labels = links.select(user).distinct().withColumn("label", F.col(user)).checkpoint()
     while True:
-        per_profile = edges.join(labels, user).groupBy(profile).agg(
+        per_profile = links.join(labels, user).groupBy(profile).agg(
             F.min("label").alias("label"))
-        offered = edges.join(per_profile, profile).groupBy(user).agg(
+        offered = links.join(per_profile, profile).groupBy(user).agg(
             F.min("label").alias("offer"))
         nxt = (labels.join(offered, user, "left")
                .select(user, F.least("label", F.coalesce("offer", "label")).alias("label"),
@@ -34,6 +39,8 @@ def household_components(events: DataFrame, user: str = "user_id",
         labels = nxt.select(user, "label")
         if moved == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
-    return labels.join(sizes, "label").select(
+    everyone = users.join(labels, user, "left").withColumn(
+        "label", F.coalesce("label", F.col(user)))
+    sizes = everyone.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
+    return everyone.join(sizes, "label").select(
         user, F.col("label").alias("household_id"), "household_size")

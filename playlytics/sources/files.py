@@ -8,9 +8,23 @@ from pyspark.sql import types as T
 from playlytics.functions.records import with_parsed_records
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A Parquet row group is read by one task, so a small table stored as one row group
+    would run all per-row work (JSON parsing, time parsing, partial aggregation) in a
+    single task. Such scans are redistributed round-robin; a scan that is already wide
+    enough, as any large table is, is returned unchanged and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """A raw table stored as ``<folder>/<name>.parquet``, spread over the cores."""
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, infer_schema: bool = True,
