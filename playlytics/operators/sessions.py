@@ -67,11 +67,13 @@ def playback_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 def session_summary(sessions: DataFrame) -> DataFrame:
     """Sessions per UTC date of their first event, with mean length and mean events."""
-    seconds = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1e6)
+    micros = F.unix_micros("session_end") - F.unix_micros("session_start")
+    # Exact integer sums divided once keep the mean independent of summation order.
+    mean_seconds = F.sum(micros).cast("double") / F.count(F.lit(1)) / F.lit(1e6)
     return sessions.withColumn("session_date", utc_date("session_start")).groupBy(
         "session_date").agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.avg(seconds).alias("avg_seconds"),
+        mean_seconds.alias("avg_seconds"),
         F.avg("events").cast("double").alias("avg_events"),
         F.countDistinct("user_id").alias("users"))
 
@@ -96,7 +98,8 @@ PLAYBACK_SESSIONS_SQL = _sessions_sql()
 SESSION_SUMMARY_SQL = f"""
 WITH p AS ({PLAYBACK_SESSIONS_SQL})
 SELECT CAST(session_start AS DATE) AS session_date, count(*)::BIGINT AS sessions,
-       avg((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS avg_seconds,
+       sum(epoch_us(session_end) - epoch_us(session_start))::DOUBLE / count(*) / 1e6
+         AS avg_seconds,
        avg(events)::DOUBLE AS avg_events, count(DISTINCT user_id)::BIGINT AS users
 FROM p GROUP BY 1
 """
