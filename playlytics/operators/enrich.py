@@ -50,11 +50,11 @@ def cast_duration(df: DataFrame, column: str = "duration_sec") -> DataFrame:
     return df.withColumn(column, F.when(fits, as_double.cast("int")))
 
 
-def transform_raw_events(df: DataFrame) -> DataFrame:
+def transform_raw_events(df: DataFrame, duration: str = "duration_sec") -> DataFrame:
     """Stateless clean-up shared by batch and streaming input.
 
     Casts ``event_ts`` to a timestamp (numbers are epoch seconds, text is ISO-8601)
-    and ``duration_sec`` to int when those columns exist.
+    and the duration column (``duration_sec`` unless named) to int when they exist.
     """
     out = df
     if "event_ts" in out.columns:
@@ -66,8 +66,8 @@ def transform_raw_events(df: DataFrame) -> DataFrame:
             numeric = text.rlike(r"^-?\d+$")
             out = out.withColumn("event_ts", F.when(
                 numeric, epoch_time(text.try_cast("long"))).otherwise(iso_time(text)))
-    if "duration_sec" in out.columns:
-        out = cast_duration(out, "duration_sec")
+    if duration in out.columns:
+        out = cast_duration(out, duration)
     return out
 
 

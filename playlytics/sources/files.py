@@ -22,9 +22,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw table stored as ``<folder>/<name>.parquet``, spread over the cores."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+def read_raw_table(spark: SparkSession, folder: str, name: str,
+                   spread_rows: bool = True) -> DataFrame:
+    """A raw table stored as ``<folder>/<name>.parquet``, by default spread over the
+    cores (see ``spread``)."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_rows else df
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, infer_schema: bool = True,

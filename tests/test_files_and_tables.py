@@ -183,3 +183,34 @@ def test_infer_and_register_refresh(spark, tmp_path):
     assert got.count() == 3 and "extra" in got.columns
     assert dict(got.dtypes)["id"] == "string"
     assert sorted(r.id for r in got.collect()) == ["1", "2", "3"]
+
+
+def _plan_text(spark, df) -> str:
+    name = "plan_probe"
+    df.createOrReplaceTempView(name)
+    return spark.sql(f"EXPLAIN FORMATTED SELECT * FROM {name}").first()[0]
+
+
+def test_date_filter_prunes_partition_folders(spark, tmp_path):
+    from playlytics.operators.counts import events_on_partition
+    from playlytics.sinks.files import write_partitioned
+    from playlytics.sources import read_parquet
+    raw = spark.createDataFrame(_epoch_rows(), EPOCH_EVENTS)
+    loc = str(tmp_path / "events")
+    write_partitioned(processed_events(raw).drop("event_timestamp"), loc)
+    scan = read_parquet(spark, loc)
+    assert scan.count() == len(_epoch_rows())
+    assert scan.where(F.col("event_date").isNull()).count() == 2
+    day = events_on_partition(scan, dt.date(2024, 3, 3))
+    plan = _plan_text(spark, day)
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert day.count() == 2
+
+
+def test_scans_push_filters_and_prune_columns(spark, sf001):
+    from playlytics.plans import reports
+    plan = _plan_text(spark, reports.top_titles(spark, sf001))
+    assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,PLAY_START)]" in plan
+    assert "ReadSchema: struct<title_id:bigint,event_type:string>" in plan
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert "TakeOrderedAndProject" in plan
