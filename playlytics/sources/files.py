@@ -31,9 +31,10 @@ def read_raw_table(spark: SparkSession, folder: str, name: str,
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, infer_schema: bool = True,
-             schema: T.StructType | None = None) -> DataFrame:
-    """CSV files; header and type inference on by default, or a declared schema."""
-    reader = spark.read.option("header", header)
+             schema: T.StructType | None = None, **options) -> DataFrame:
+    """CSV files; header and type inference on by default, or a declared schema.
+    Further reader options (such as ``recursiveFileLookup``) pass through."""
+    reader = spark.read.options(**options).option("header", header)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", infer_schema).csv(path)

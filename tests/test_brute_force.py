@@ -5,7 +5,6 @@ import datetime as dt
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from playlytics.operators import households, sessions, sketches
 
