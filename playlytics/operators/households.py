@@ -1,9 +1,10 @@
 """Households: users connected through shared viewing profiles.
 
 Connected components of the user-profile graph by min-label propagation: each round,
-every profile takes the least label of its users and every user the least label of its
-profiles. Rounds repeat until no label changes; each round's labels are checkpointed to
-the shared checkpoint folder so the lineage stays one round deep.
+every profile takes the least label of its users, every user the least label of its
+profiles, and then the label of its label (pointer jumping). Rounds repeat until no
+label changes; each round's labels are checkpointed to the shared checkpoint folder so
+the lineage stays one round deep.
 """
 
 from __future__ import annotations
@@ -31,9 +32,16 @@ def household_components(events: DataFrame, user: str = "user_id",
             F.min("label").alias("label"))
         offered = links.join(per_profile, profile).groupBy(user).agg(
             F.min("label").alias("offer"))
-        nxt = (labels.join(offered, user, "left")
-               .select(user, F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("changed"))
+        stepped = labels.join(offered, user, "left").select(
+            user, F.col("label").alias("old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"))
+        # Pointer jumping: also take the label of one's label (a user of the same
+        # household), which halves the remaining distance along long chains.
+        hop = stepped.select(F.col(user).alias("label"), F.col("label").alias("hop"))
+        nxt = (stepped.join(hop, "label", "left")
+               .select(user, F.least("label", F.coalesce("hop", "label")).alias("label"),
+                       "old")
+               .withColumn("changed", F.col("label") < F.col("old")).drop("old")
                .checkpoint())
         moved = nxt.where(F.col("changed")).limit(1).count()
         labels = nxt.select(user, "label")
