@@ -103,7 +103,8 @@ def null_date_events(epoch: DataFrame) -> DataFrame:
     """Rows whose epoch time gives no date (NULL, or outside years 1 to 9999), stated on
     the raw column so the scan can push the test down."""
     ts = F.col("event_ts")
-    return epoch.where(ts.isNull() | (ts < F.lit(MIN_EPOCH_SECONDS)) | (ts > F.lit(MAX_EPOCH_SECONDS)))
+    outside = (ts < F.lit(MIN_EPOCH_SECONDS)) | (ts > F.lit(MAX_EPOCH_SECONDS))
+    return epoch.where(ts.isNull() | outside)
 
 
 def preview(df: DataFrame, n: int = 10) -> DataFrame:

@@ -22,7 +22,8 @@ def build_session(master: str = "local[*]", app_name: str = "playlytics",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -41,11 +42,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster's checkpoint setting.
 
     Jobs that need scratch tables, stream checkpoints or outputs without an explicit
-    location put them under this folder, which every executor can reach.
+    location put them under this folder, which every executor can reach: the
+    checkpoint folder, else a folder in the warehouse.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        # The warehouse lives on storage every executor reaches as well.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        root = f"{warehouse.rstrip('/')}/_playlytics" if warehouse else None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
