@@ -103,3 +103,33 @@ SELECT CAST(session_start AS DATE) AS session_date, count(*)::BIGINT AS sessions
        avg(events)::DOUBLE AS avg_events, count(DISTINCT user_id)::BIGINT AS users
 FROM p GROUP BY 1
 """
+
+
+# Session length bands, in seconds from first to last event: [lower, upper) and label.
+LENGTH_BANDS = [(0, 300, "under 5 min"), (300, 1800, "5 to 30 min"),
+                (1800, 7200, "30 to 120 min"), (7200, None, "120 min or more")]
+
+
+def session_length_distribution(sessions: DataFrame) -> DataFrame:
+    """Sessions and users per UTC session date and length band."""
+    seconds = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1e6)
+    band = None
+    for lower, upper, label in reversed(LENGTH_BANDS):
+        cond = seconds >= lower if upper is None else (seconds >= lower) & (seconds < upper)
+        band = F.when(cond, F.lit(label)) if band is None else (
+            F.when(cond, F.lit(label)).otherwise(band))
+    return sessions.withColumns({"session_date": utc_date("session_start"),
+                                 "length_band": band}).groupBy(
+        "session_date", "length_band").agg(
+        F.count(F.lit(1)).alias("sessions"), F.countDistinct("user_id").alias("users"))
+
+
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""
+WITH p AS ({PLAYBACK_SESSIONS_SQL}),
+b AS (SELECT *, (epoch_us(session_end) - epoch_us(session_start)) / 1e6 AS secs FROM p)
+SELECT CAST(session_start AS DATE) AS session_date,
+       CASE WHEN secs < 300 THEN 'under 5 min' WHEN secs < 1800 THEN '5 to 30 min'
+            WHEN secs < 7200 THEN '30 to 120 min' ELSE '120 min or more' END AS length_band,
+       count(*)::BIGINT AS sessions, count(DISTINCT user_id)::BIGINT AS users
+FROM b GROUP BY 1, 2
+"""

@@ -198,3 +198,8 @@ def completion_by_device(spark, raw_dir):
 
 def title_trending(spark, raw_dir):
     return trends.title_trending(player_events(spark, raw_dir))
+
+
+def session_length_distribution(spark, raw_dir):
+    return sessions.session_length_distribution(
+        sessions.playback_sessions(player_events(spark, raw_dir)))

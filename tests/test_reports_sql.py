@@ -44,6 +44,7 @@ CASES = [
     (reports.user_retention_cohorts, trends.USER_RETENTION_COHORTS_SQL, False),
     (reports.completion_by_device, trends.COMPLETION_BY_DEVICE_SQL, False),
     (reports.title_trending, trends.TITLE_TRENDING_SQL, False),
+    (reports.session_length_distribution, sessions.SESSION_LENGTH_DISTRIBUTION_SQL, False),
 ]
 
 
