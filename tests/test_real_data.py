@@ -155,3 +155,30 @@ def test_anomaly_model_flags_an_injected_spike(spark):
                                      " user_id string, device_type string, country string")
     flagged = anomalies.volume_anomaly_model(df).where("anomaly").collect()
     assert [(r.event_hour.day, r.event_hour.hour, r.events) for r in flagged] == [(9, 14, 60)]
+
+
+def test_households_match_union_find_on_tables(spark, folder):
+    pe = _pandas(folder, "player_events")[["user_id", "profile_id"]]
+    parent = {}
+
+    def find(x):
+        root = x
+        while parent.setdefault(root, root) != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    for user, profile in pe.itertuples(index=False):
+        find(("u", user))
+        if isinstance(profile, str):
+            a, b = find(("u", user)), find(("p", profile))
+            if a != b:
+                parent[a] = b
+    members = {}
+    for user in pe.user_id.unique():
+        members.setdefault(find(("u", user)), []).append(user)
+    want = {u: (min(m), len(m)) for m in members.values() for u in m}
+    got = {r.user_id: (r.household_id, r.household_size)
+           for r in reports.household_components(spark, folder).collect()}
+    assert got == want
