@@ -16,10 +16,14 @@ def spread(df: DataFrame) -> DataFrame:
     single task. Such scans are redistributed round-robin; a scan that is already wide
     enough, as any large table is, is returned unchanged and costs no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) leave the scan as it is.
+        return df
+    return df.repartition(cores) if narrow else df
 
 
 def read_raw_table(spark: SparkSession, folder: str, name: str,

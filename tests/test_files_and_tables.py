@@ -214,3 +214,24 @@ def test_scans_push_filters_and_prune_columns(spark, sf001):
     assert "ReadSchema: struct<title_id:bigint,event_type:string>" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_checked_copy_writes_every_row_and_publishes_best_effort(spark, tmp_path):
+    import pytest
+    from playlytics.operators.quality import IsComplete, RulesetFailed
+    from playlytics.plans.jobs import checked_copy
+    raw = spark.createDataFrame(_epoch_rows() + _epoch_rows()[:2], EPOCH_EVENTS)
+    out = str(tmp_path / "copy")
+    blocker = tmp_path / "results-file"
+    blocker.write_text("not a folder")
+    outcome = checked_copy(raw, out, str(blocker), "ctx").collect()
+    assert [(r.rule, r.passed, r.observed) for r in outcome] == [("ColumnCount > 0", True, 12)]
+    back = spark.read.parquet(out)
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+    checked_copy(raw, out, str(tmp_path / "results"), "ctx")
+    assert spark.read.parquet(out).count() == raw.count()
+    results = spark.read.parquet(str(tmp_path / "results")).collect()
+    assert [(r.context, r.rule) for r in results] == [("ctx", "ColumnCount > 0")]
+    with pytest.raises(RulesetFailed):
+        checked_copy(raw, out, str(tmp_path / "results"), "ctx",
+                     rules=(IsComplete("event_ts"),), stop_on_failure=True)
