@@ -8,7 +8,7 @@ tasks before its final count.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 from playlytics.functions import arrival_hour, normalize_device, utc_hour
@@ -67,17 +67,17 @@ def search_query_counts(events: DataFrame, search_type: str = "search") -> DataF
     """Searches and searching users per normalized phrase.
 
     Pure-ASCII phrases, which Unicode normalization cannot change, are normalized with
-    JVM string functions; only the others take the vectorized Python path.
+    JVM string functions; only the others are handed to the vectorized Python path (the
+    ASCII ones reach it as NULLs), all in one scan.
     """
     searches = events.where((F.col("event_type") == F.lit(search_type))
-                            & F.col("search_query").isNotNull()).select("search_query", "user_id")
-    ascii_only = F.col("search_query").rlike(r"^[\x00-\x7F]*$")
-    plain = searches.where(ascii_only).select(
-        F.trim(F.regexp_replace(F.lower("search_query"), r"[\s\x1c-\x1f]+", " ")).alias("query"),
-        "user_id")
-    other = searches.where(~ascii_only).select(
-        normalize_phrase_udf()("search_query").alias("query"), "user_id")
-    phrases = plain.unionByName(other)
+                            & F.col("search_query").isNotNull())
+    text = F.col("search_query")
+    ascii_only = text.rlike(r"^[\x00-\x7F]*$")
+    plain = F.trim(F.regexp_replace(F.lower(text), r"[\s\x1c-\x1f]+", " "))
+    other = normalize_phrase_udf()(F.when(~ascii_only, text))
+    phrases = searches.select(F.when(ascii_only, plain).otherwise(other).alias("query"),
+                              "user_id")
     return phrases.where(F.col("query") != "").groupBy("query").agg(
         _count().alias("searches"), F.countDistinct("user_id").alias("users"))
 
@@ -109,13 +109,16 @@ def hourly_volume(events: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_users(events: DataFrame) -> DataFrame:
-    """Active users per date split by whether the date is the user's first date."""
+    """Active users per date split by whether the date is the user's first date.
+
+    The user's first date is a window minimum over the distinct (date, user) pairs, so
+    the events are scanned once and the window sees at most one row per user and date.
+    """
     active = (iso_dated(events).where(F.col("event_date").isNotNull()
                                       & F.col("user_id").isNotNull())
               .select("event_date", "user_id").distinct())
-    first = active.groupBy("user_id").agg(F.min("event_date").alias("first_date"))
-    joined = active.join(first, "user_id")
-    return joined.groupBy("event_date").agg(
+    first = F.min("event_date").over(Window.partitionBy("user_id"))
+    return active.withColumn("first_date", first).groupBy("event_date").agg(
         _count().alias("active_users"),
         F.count_if(F.col("event_date") == F.col("first_date")).alias("new_users"),
     ).withColumn("returning_users", F.col("active_users") - F.col("new_users"))
