@@ -235,3 +235,22 @@ def test_checked_copy_writes_every_row_and_publishes_best_effort(spark, tmp_path
     with pytest.raises(RulesetFailed):
         checked_copy(raw, out, str(tmp_path / "results"), "ctx",
                      rules=(IsComplete("event_ts"),), stop_on_failure=True)
+
+
+def test_backfill_clears_the_null_partition_when_no_row_stays_undated(spark, tmp_path):
+    db = fresh_database(spark, str(tmp_path / "db"))
+    # Epoch rows made up for the test: all have valid times; day-10 rows were broken.
+    rows = [(i, 7, "PLAY_START", 1709337600 + 86400 * (i % 3), "tv", "IN", 0, 10, 2024, 3,
+             10 if i % 2 else 9, 0) for i in range(6)]
+    raw = spark.createDataFrame(rows, EPOCH_EVENTS)
+    faulty = F.col("ingest_day") == 10
+    good = processed_events(raw)
+    broken = good.withColumns({"event_timestamp": F.when(~faulty, F.col("event_timestamp")),
+                               "event_date": F.when(~faulty, F.col("event_date"))})
+    table = f"{db}.processed_events"
+    write_catalog_table(broken, table, by=("event_date",))
+    out = backfill_dates(spark, table, raw, faulty).select(*good.columns)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, good.collect()), key=str)
+    parts = [r[0] for r in show_partitions(spark, table).collect()]
+    assert not any("__HIVE_DEFAULT_PARTITION__" in p for p in parts)
+    assert "event_date=__HIVE_DEFAULT_PARTITION__" not in os.listdir(tmp_path / "db" / "processed_events")
