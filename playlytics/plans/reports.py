@@ -203,3 +203,7 @@ def title_trending(spark, raw_dir):
 def session_length_distribution(spark, raw_dir):
     return sessions.session_length_distribution(
         sessions.playback_sessions(player_events(spark, raw_dir)))
+
+
+def completion_latency(spark, raw_dir):
+    return trends.completion_latency(player_events(spark, raw_dir))

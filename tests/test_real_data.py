@@ -182,3 +182,29 @@ def test_households_match_union_find_on_tables(spark, folder):
     got = {r.user_id: (r.household_id, r.household_size)
            for r in reports.household_components(spark, folder).collect()}
     assert got == want
+
+
+def test_completion_latency_against_brute_force(spark, folder):
+    import pandas as pd
+    from playlytics.functions import iso_time
+    pe = spark.read.parquet(os.path.join(folder, "player_events.parquet")).select(
+        "title_id", "user_id", "event_type", iso_time("event_timestamp").alias("ts")).where(
+        "ts IS NOT NULL AND title_id IS NOT NULL AND user_id IS NOT NULL").toPandas()
+    latencies = {}
+    for (title, user), g in pe.groupby(["title_id", "user_id"]):
+        plays = g[g.event_type == "play"].ts
+        if plays.empty:
+            continue
+        first = plays.min()
+        done = g[(g.event_type == "complete") & (g.ts >= first)].ts
+        if not done.empty:
+            latencies.setdefault(title, []).append((done.min() - first).total_seconds())
+    rows = reports.completion_latency(spark, folder).collect()
+    assert {r.title_id: r.completers for r in rows} == {t: len(v) for t, v in latencies.items()}
+    for r in rows:
+        values = sorted(latencies[r.title_id])
+        n = len(values)
+        for p, got in [(0.5, r.p50_seconds), (0.9, r.p90_seconds)]:
+            rank = max(1, math.ceil(round(p * n, 9)))
+            near = [i + 1 for i, v in enumerate(values) if abs(v - got) < 1e-6]
+            assert near and min(near) - 0.01 * n - 1 <= rank <= max(near) + 0.01 * n + 1
