@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from playlytics.functions import epoch_date, iso_time, normalize_device, utc_date
 from playlytics.functions.time import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
-from playlytics.functions import reference_sql as R
+from playlytics.functions import duckdb_sql as R
 
 
 def total_events(df: DataFrame) -> DataFrame:

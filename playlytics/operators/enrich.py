@@ -91,7 +91,7 @@ def unified_events(player: DataFrame, epoch: DataFrame) -> DataFrame:
 
 
 def _unified_sql() -> str:
-    from playlytics.functions import reference_sql as R
+    from playlytics.functions import duckdb_sql as R
     return f"""
 WITH u AS (
   SELECT 'iso' AS source, event_id, user_id, title_id, event_type, country,

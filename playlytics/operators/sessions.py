@@ -79,7 +79,7 @@ def session_summary(sessions: DataFrame) -> DataFrame:
 
 
 def _sessions_sql() -> str:
-    from playlytics.functions import reference_sql as R
+    from playlytics.functions import duckdb_sql as R
     return f"""
 WITH e AS (SELECT user_id, {R.iso_ts('event_timestamp')} AS ts, title_id FROM player_events),
 g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE

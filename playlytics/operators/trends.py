@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from playlytics.functions import normalize_device
-from playlytics.functions import reference_sql as R
+from playlytics.functions import duckdb_sql as R
 from playlytics.operators.counts import iso_dated
 
 

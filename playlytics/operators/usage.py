@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 from playlytics.functions import arrival_hour, normalize_device, utc_hour
-from playlytics.functions import reference_sql as R
+from playlytics.functions import duckdb_sql as R
 from playlytics.operators.counts import iso_dated
 
 

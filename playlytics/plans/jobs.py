@@ -161,7 +161,7 @@ def retention_purge(spark: SparkSession, raw_dir: str,
 
 
 def _job_sql() -> dict[str, str]:
-    from playlytics.functions import reference_sql as R
+    from playlytics.functions import duckdb_sql as R
     processed = (f"SELECT *, {R.epoch_ts('event_ts')} AS event_timestamp, "
                  f"{R.epoch_date('event_ts')} AS event_date FROM epoch_events")
     per_date = (f"SELECT {R.epoch_date('event_ts')} AS event_date, count(*)::BIGINT AS rows "

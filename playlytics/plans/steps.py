@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from playlytics.functions import completion_flag as flag
 from playlytics.functions import epoch_date, iso_time, utc_date
 from playlytics.functions import normalize_device as device_norm
-from playlytics.functions import reference_sql as R
+from playlytics.functions import duckdb_sql as R
 from playlytics.operators import counts
 from playlytics.operators.enrich import cast_duration as cast_int
 from playlytics.operators.enrich import resolve_time_column as pick_time_column
@@ -299,3 +299,25 @@ UNION ALL SELECT 'IsComplete "event_ts"', count(*) FILTER (WHERE event_ts IS NUL
 STEP_SQL = _step_sql()
 STEP_SQL["dq_publish"] = (f"SELECT 'raw_epoch_events' AS context, * FROM ("
                           f"{STEP_SQL['dq_ruleset']})")
+
+SCAN_TABLE_SQL = STEP_SQL["scan_table"]
+SCAN_INCREMENTAL_SQL = STEP_SQL["scan_incremental"]
+SINK_PARQUET_SQL = STEP_SQL["sink_parquet"]
+SINK_PARTITIONED_SQL = STEP_SQL["sink_partitioned"]
+SINK_CATALOG_SQL = STEP_SQL["sink_catalog"]
+EPOCH_TO_DATE_SQL = STEP_SQL["epoch_to_date"]
+EPOCH_TO_TIMESTAMP_SQL = STEP_SQL["epoch_to_timestamp"]
+RESOLVE_TIME_COLUMN_SQL = STEP_SQL["resolve_time_column"]
+PARSE_EVENT_TIME_SQL = STEP_SQL["parse_event_time"]
+TIMESTAMP_TO_DATE_SQL = STEP_SQL["timestamp_to_date"]
+COMPLETION_FLAG_SQL = STEP_SQL["completion_flag"]
+NORMALIZE_DEVICE_SQL = STEP_SQL["normalize_device"]
+CAST_DURATION_SQL = STEP_SQL["cast_duration"]
+FILTER_EVENT_TYPE_SQL = STEP_SQL["filter_event_type"]
+USER_TITLE_DAILY_SQL = STEP_SQL["user_title_daily"]
+SORTED_COUNTS_SQL = STEP_SQL["sorted_counts"]
+TOP_K_SQL = STEP_SQL["top_k"]
+STREAM_SOURCE_SQL = STEP_SQL["stream_source"]
+STREAM_TRANSFORM_SQL = STEP_SQL["stream_transform"]
+DQ_RULESET_SQL = STEP_SQL["dq_ruleset"]
+DQ_PUBLISH_SQL = STEP_SQL["dq_publish"]
