@@ -104,25 +104,24 @@ def completion_latency(events: DataFrame, play_type: str = "play",
                        complete_type: str = "complete", accuracy: int = 10000) -> DataFrame:
     """Per title, how long users take from their first play to their first completion.
 
-    A running minimum of play times per (title, user), ordered by event time, tells
-    each completion whether a play preceded it; the first such completion gives the
-    user's latency. Per title: users who completed after playing, and approximate
-    median and 90th percentile of their latencies in seconds.
+    First plays are a grouped minimum per (title, user); completions are joined to them
+    and the first one at or after the play gives the user's latency. Both minimums are
+    plain aggregates, so a user or title holding a large share of the rows is combined
+    map-side, and the join of completions to first plays is one Spark can split when a
+    key is skewed. Per title: users who completed after playing, and approximate median
+    and 90th percentile of their latencies in seconds.
     """
     timed = iso_dated(events).where(
         F.col("event_ts").isNotNull() & F.col("title_id").isNotNull()
-        & F.col("user_id").isNotNull()
-        & F.col("event_type").isin(play_type, complete_type))
-    # A range frame includes plays at the very same instant as the completion.
-    w = Window.partitionBy("title_id", "user_id").orderBy("event_ts").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    first_play = F.min(F.when(F.col("event_type") == F.lit(play_type),
-                              F.unix_micros("event_ts"))).over(w)
-    marked = timed.withColumn("_first_play", first_play)
-    done = marked.where((F.col("event_type") == F.lit(complete_type))
-                        & F.col("_first_play").isNotNull())
-    per_user = done.groupBy("title_id", "user_id").agg(
-        ((F.min(F.unix_micros("event_ts")) - F.min("_first_play")) / F.lit(1e6)).alias("secs"))
+        & F.col("user_id").isNotNull())
+    keys = ["title_id", "user_id"]
+    first_play = timed.where(F.col("event_type") == F.lit(play_type)).groupBy(*keys).agg(
+        F.min(F.unix_micros("event_ts")).alias("_play"))
+    completes = timed.where(F.col("event_type") == F.lit(complete_type)).select(
+        *keys, F.unix_micros("event_ts").alias("_done"))
+    after = completes.join(first_play, keys).where(F.col("_done") >= F.col("_play"))
+    per_user = after.groupBy(*keys).agg(
+        ((F.min("_done") - F.min("_play")) / F.lit(1e6)).alias("secs"))
     q = F.percentile_approx("secs", [0.5, 0.9], accuracy)
     return per_user.groupBy("title_id").agg(F.count(F.lit(1)).alias("completers"),
                                             q.alias("_q")).select(
