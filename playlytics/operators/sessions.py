@@ -2,9 +2,8 @@
 
 A session is a maximal run of a user's events in which each event follows the previous
 one by at most the gap. To keep a very active user from landing in one task, events are
-first cut into sessions within (user, hour) chunks; those local sessions, a few per
-chunk and title, are then chained across chunks with a second, much smaller window per
-user.
+first aggregated into pieces per (user, gap-long time bucket, title), which always lie
+inside one session; only those pieces, far fewer than the events, are ordered per user.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from playlytics.functions import utc_date
 from playlytics.operators.counts import iso_dated
 
-CHUNK_MICROS = 3_600_000_000
 
 
 def _gap_sessions(df: DataFrame, part: list[str], start: str, end: str, gap_us: int,
@@ -35,19 +33,19 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, user: str = "user_id"
                ts: str = "event_ts", title: str | None = "title_id") -> DataFrame:
     """One row per session: user, session_start, session_end, events[, titles].
 
-    Events are first cut into sessions within (user, hour) chunks and aggregated per
-    (local session, title). Those pieces, far fewer than the events, are then chained per
-    user: a piece joins the running session unless it starts more than the gap after all
-    earlier pieces ended. One scan, one aggregate of the events, no join.
+    Time is cut into buckets one gap long. Two events of a user in the same bucket are
+    less than a gap apart, so they always share a session; each (user, bucket, title)
+    therefore becomes one piece through a plain aggregate that combines rows map-side,
+    however many events a user sends. The pieces, bounded by time span and titles
+    rather than by events, are then chained per user: a piece joins the running session
+    unless it starts more than the gap after all earlier pieces ended.
     """
     gap_us = gap_seconds * 1_000_000
     cols = [user, ts] + ([title] if title else [])
     e = (events.where(F.col(ts).isNotNull()).select(*cols)
          .withColumn("_t", F.unix_micros(F.col(ts)))
-         .withColumn("_chunk", F.floor(F.col("_t") / F.lit(CHUNK_MICROS))))
-    e = _gap_sessions(e.withColumn("_t2", F.col("_t")), [user, "_chunk"], "_t", "_t2",
-                      gap_us, "_local").drop("_t2")
-    pieces = e.groupBy(user, "_chunk", "_local", *([title] if title else [])).agg(
+         .withColumn("_bucket", F.floor(F.col("_t") / F.lit(gap_us))))
+    pieces = e.groupBy(user, "_bucket", *([title] if title else [])).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_s"), F.max("_t").alias("_e"))
     chained = _gap_sessions(pieces, [user], "_s", "_e", gap_us, "_sid")
     figures = [F.min("_s").alias("_start"), F.max("_e").alias("_end"),
