@@ -254,3 +254,17 @@ def test_backfill_clears_the_null_partition_when_no_row_stays_undated(spark, tmp
     parts = [r[0] for r in show_partitions(spark, table).collect()]
     assert not any("__HIVE_DEFAULT_PARTITION__" in p for p in parts)
     assert "event_date=__HIVE_DEFAULT_PARTITION__" not in os.listdir(tmp_path / "db" / "processed_events")
+
+
+def test_spread_leaves_wide_scans_alone(spark, tmp_path):
+    from playlytics.sources.files import spread
+    cores = spark.sparkContext.defaultParallelism
+    wide = str(tmp_path / "wide")
+    spark.range(0, 10000, numPartitions=cores * 2).write.parquet(wide)
+    scan = spark.read.parquet(wide)
+    assert "RoundRobinPartitioning" not in _plan_text(spark, spread(scan))
+    narrow = str(tmp_path / "narrow")
+    spark.range(0, 100, numPartitions=1).write.parquet(narrow)
+    spread_narrow = spread(spark.read.parquet(narrow))
+    assert "RoundRobinPartitioning" in _plan_text(spark, spread_narrow)
+    assert spread_narrow.count() == 100
