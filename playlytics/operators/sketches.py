@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
 from playlytics.operators.counts import iso_dated
+from playlytics.session import ensure_checkpoint_dir
 
 # log2 of the HLL sketch size; 2^14 buckets give about 0.8% relative standard error, and
 # small counts stay exact in the sketch's list/set modes.
@@ -51,20 +52,23 @@ def misra_gries(df: DataFrame, key: str, counters: int) -> DataFrame:
 
     Each partition keeps at most ``counters`` keys; whenever it holds more, the
     (counters+1)-th largest count is subtracted from all. A merged estimate undercounts
-    a key by at most N / (counters + 1), N being the number of rows summarized.
+    a key by at most N / (counters + 1), N being the number of rows summarized. The row
+    with a NULL key carries N itself, so one pass gives both.
     """
     schema = T.StructType([T.StructField(key, T.StringType(), True),
                            T.StructField("estimate", T.LongType(), False)])
 
     def summarize(batches):
-        kept = pd.Series(dtype="int64")
+        kept, seen = pd.Series(dtype="int64"), 0
         for batch in batches:
+            seen += len(batch)
             kept = kept.add(batch[key].value_counts(), fill_value=0)
             if len(kept) > counters:
                 cut = kept.nlargest(counters + 1).iloc[-1]
                 kept = kept[kept > cut] - cut
-        yield pd.DataFrame({key: kept.index.astype(object),
-                            "estimate": kept.to_numpy(dtype="int64")})
+        keys = list(kept.index.astype(object)) + [None]
+        counts = list(kept.to_numpy(dtype="int64")) + [seen]
+        yield pd.DataFrame({key: keys, "estimate": pd.Series(counts, dtype="int64")})
 
     summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(summarize, schema)
     return summaries.groupBy(key).agg(F.sum("estimate").alias("estimate"))
@@ -79,9 +83,14 @@ def approx_top_titles(events: DataFrame, play_type: str = "play", support: float
     is missed and none below (support - 1 / (counters + 1)) * N is reported.
     """
     plays = events.where((F.col("event_type") == F.lit(play_type)) & F.col("title_id").isNotNull())
-    total = plays.count()
+    # The merged summary is small (at most counters rows per partition); checkpoint it so
+    # the total and the estimates come from a single pass over the plays.
+    ensure_checkpoint_dir(events.sparkSession)
+    merged = misra_gries(plays.select("title_id"), "title_id", counters).checkpoint()
+    total_row = merged.where(F.col("title_id").isNull()).first()
+    total = total_row["estimate"] if total_row else 0
     slack = total / (counters + 1)
-    est = misra_gries(plays.select("title_id"), "title_id", counters)
+    est = merged.where(F.col("title_id").isNotNull())
     return est.where(F.col("estimate") >= F.lit(support * total - slack)).select(
         "title_id", F.col("estimate").alias("approx_plays"),
         (F.col("estimate") / F.lit(max(total, 1))).cast("double").alias("share"))
