@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playlytics.llm import (byte_bpe, decontamination, jaccard_join, licenses, line_templates,
-                            paragraphs, quality_rules, sharding, token_counts)
+                            paragraphs, quality_rules, sharding, substrings, token_counts)
 from playlytics.llm.tables import stored
 
 
@@ -40,6 +40,12 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                         (F.size("found.spans") > 0).alias("contaminated"))
 
 
+def remove_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes found elsewhere too."""
+    cut = substrings.without_repeats(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is kept, the counts behind it and the rules it breaks."""
     docs = table(spark, folder, "documents").select("doc_id", "lang", "text")
