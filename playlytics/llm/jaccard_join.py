@@ -21,9 +21,9 @@ from playlytics.llm.links import linked_classes, shared_keys
 from playlytics.llm.shingles import shingles, similar
 from playlytics.llm.tables import stored
 
-MOST = 8  # shared shingles asked for at most
-COMPARE = 50  # cost of comparing two documents, in looked up prefix entries
-BITS = 20  # frequencies are counted for so many bits of a shingle
+MOST = 16  # shared shingles asked for at most
+COMPARE = 200  # cost of comparing two documents, in looked up prefix entries
+BITS = 18  # frequencies are counted for so many bits of a shingle
 
 
 def frequent_shingles(texts: DataFrame) -> dict[int, int]:
@@ -32,8 +32,10 @@ def frequent_shingles(texts: DataFrame) -> dict[int, int]:
     def count(batches):
         counts = np.zeros(1 << BITS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(counts, shingles(text) >> np.uint64(64 - BITS), 1)
+            for i in range(0, len(batch), 1000):
+                own = np.concatenate(list(map(shingles, batch["text"][i:i + 1000])))
+                counts += np.bincount((own >> np.uint64(64 - BITS)).astype(np.int64),
+                                      minlength=1 << BITS)
         found = np.flatnonzero(counts)
         yield pd.DataFrame({"part": found, "n": counts[found]})
 

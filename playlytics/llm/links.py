@@ -2,7 +2,7 @@
 
 Items that share keys are candidates. Comparing all of them is out of the question where
 thousands are copies of each other, and needless: only the classes matter. So each item is
-first compared with a single partner, the first or the last item of its keys with which it
+first compared with a single partner, of the first and last items of its keys the one that
 shares most of them, which joins copies into classes. Every candidate pair across classes
 is compared after that, so no link between classes is missed.
 """
@@ -60,9 +60,10 @@ def linked_classes(entries: DataFrame, bodies: DataFrame,
         ends = open_.groupBy("key").agg(F.min(F.struct("label", "item", "size")).alias("low"),
                                         F.max(F.struct("label", "item", "size")).alias("high"))
         offers = (open_.join(ends.where("low.label < high.label"), "key")
-                  .select("item", "label", "size", F.explode(F.array("low", "high")).alias("to"))
+                  .select("item", "label", "size", "need", F.explode(F.array("low", "high")).alias("to"))
                   .where((F.col("to.label") != F.col("label")) & alike("size", "to.size"))
-                  .groupBy("item", F.col("to.item").alias("to")).agg(F.count("*").alias("n")))
+                  .groupBy("item", F.col("to.item").alias("to"))
+                  .agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need"))
         partner = offers.groupBy("item").agg(F.max(F.struct("n", "to")).alias("best")).select(
             F.col("item").alias("one"), F.col("best.to").alias("other"))
         found = stored(compared(partner, bodies, similar), "links")
