@@ -15,8 +15,8 @@ MAX_EPOCH_SECONDS = 253402300799
 
 # ISO-8601 as the producers write it: date, 'T' or one space, hh:mm:ss, an optional
 # fraction of up to six digits, then 'Z', +hh:mm / -hh:mm, or nothing (meaning UTC).
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONED_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ZONED_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c) -> Column:

@@ -1,7 +1,7 @@
 """CSV export files, given line by line, parsed by each file's own header.
 
-Lines are split on commas outside double quotes with a regular expression, so the
-whole parse stays in the JVM. Each file's header (its line 1) is joined to its data
+Lines are split on commas outside double quotes with built-in functions, so the whole
+parse stays in the JVM. Each file's header (its line 1) is joined to its data
 lines by file name; the header table has one row per file.
 """
 
@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from playlytics.schemas import CSV_EVENT_COLUMNS
 
-# A comma is a separator only when an even number of quotes follows it on the line.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INTEGER = r"^-?\d+$"
 _INTEGER_COLUMNS = ("playback_position_sec", "total_duration_sec")
 
@@ -24,15 +22,22 @@ def clean_line(c="line") -> F.Column:
 
 
 def split_fields(c) -> F.Column:
-    """Fields of a CSV line: quotes removed, doubled quotes made single, empty -> NULL."""
-    raw = F.split(c, _SPLIT, -1)
+    """Fields of a CSV line: quotes removed, doubled quotes made single, unquoted empty
+    fields NULL. NULL for a line with an unclosed quote.
+
+    Of the pieces between the line's quotes, every second one lies inside quotes. Only
+    commas in the others separate fields; they become line breaks, which no line holds.
+    """
+    pieces = F.split(c, '"', -1)
+    marked = F.array_join(F.transform(pieces, lambda piece, i: F.when(
+        i % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece)), '"')
 
     def unquote(x):
-        quoted = x.rlike(r'^".*"$') & (F.length(x) >= 2)
-        inner = F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')
+        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
+        inner = F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
         return F.when(x == "", F.lit(None)).when(quoted, inner).otherwise(x)
 
-    return F.transform(raw, unquote)
+    return F.when(F.size(pieces) % 2 == 1, F.transform(F.split(marked, "\n", -1), unquote))
 
 
 def parse_csv_lines(lines: DataFrame, columns: list[str] = CSV_EVENT_COLUMNS
@@ -40,7 +45,7 @@ def parse_csv_lines(lines: DataFrame, columns: list[str] = CSV_EVENT_COLUMNS
     """(parsed event rows, rejected lines).
 
     Blank lines are skipped. A data line whose field count differs from its header's is
-    rejected with its file name, line number and text.
+    rejected with its file name, line number and text, and so is one with an unclosed quote.
     """
     cleaned = lines.withColumn("_text", clean_line("line"))
     headers = cleaned.where(F.col("line_no") == 1).select(
@@ -54,7 +59,7 @@ def parse_csv_lines(lines: DataFrame, columns: list[str] = CSV_EVENT_COLUMNS
 
     def field(name: str) -> F.Column:
         pos = F.array_position(F.col("_header"), name)
-        return F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
+        return F.when(pos > 0, F.nullif(F.element_at(F.col("_fields"), pos.cast("int")), F.lit("")))
 
     out = []
     for name in columns:

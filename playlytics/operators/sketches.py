@@ -29,8 +29,9 @@ def approx_daily_active_users(events: DataFrame) -> DataFrame:
 
 
 def approx_title_reach(events: DataFrame) -> DataFrame:
-    return events.groupBy("title_id").agg(
-        approx_distinct("user_id").cast("long").alias("approx_users"))
+    """A theta sketch keeps every distinct value until it is full, so small counts are exact."""
+    return events.groupBy("title_id").agg(F.theta_sketch_estimate(
+        F.theta_sketch_agg("user_id", HLL_LG_K)).cast("long").alias("approx_users"))
 
 
 def approx_position_quantiles(events: DataFrame, stop_type: str = "stop",

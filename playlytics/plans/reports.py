@@ -72,8 +72,7 @@ def null_date_events(spark, raw_dir):
 
 def preview_events(spark, raw_dir, n: int = 10):
     use_utc(spark)
-    # A preview reads a few rows; spreading the table first would shuffle all of it.
-    return counts.preview(read_raw_table(spark, raw_dir, "player_events", spread_rows=False), n)
+    return counts.preview(read_raw_table(spark, raw_dir, "player_events"), n)
 
 
 def approx_daily_active_users(spark, raw_dir):

@@ -62,7 +62,7 @@ def scan_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     base = run_folder(spark, "scan-incremental")
     for _ in range(2):
-        stream = stream_source(spark, raw_dir, EPOCH_EVENTS, glob="epoch_events*.parquet")
+        stream = stream_source(spark, f"{raw_dir.rstrip('/')}/epoch_events*.parquet", EPOCH_EVENTS)
         q = (stream.writeStream.format("parquet").option("path", f"{base}/read")
              .option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())

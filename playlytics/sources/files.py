@@ -2,39 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from playlytics.functions.records import with_parsed_records
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A Parquet row group is read by one task, so a small table stored as one row group
-    would run all per-row work (JSON parsing, time parsing, partial aggregation) in a
-    single task. Such scans are redistributed round-robin; a scan that is already wide
-    enough, as any large table is, is returned unchanged and costs no shuffle.
-    """
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < cores
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) leave the scan as it is.
-        return df
-    return df.repartition(cores) if narrow else df
-
+def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A raw table stored as ``<folder>/<name>.parquet``, one file or a folder of part files."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-def read_raw_table(spark: SparkSession, folder: str, name: str,
-                   spread_rows: bool = True) -> DataFrame:
-    """A raw table stored as ``<folder>/<name>.parquet``, by default spread over the
-    cores (see ``spread``)."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_rows else df
 
-
-def read_csv(spark: SparkSession, path: str, header: bool = True, infer_schema: bool = True,
+def read_csv(spark: SparkSession, path: str | list[str], header: bool = True, infer_schema: bool = True,
              schema: T.StructType | None = None, **options) -> DataFrame:
     """CSV files; header and type inference on by default, or a declared schema.
     Further reader options (such as ``recursiveFileLookup``) pass through."""
@@ -44,6 +25,20 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, infer_schema:
     return reader.option("inferSchema", infer_schema).csv(path)
 
 
+def read_csv_by_header(spark: SparkSession, path: str, **options) -> DataFrame:
+    """All CSV files below a folder, each read by its own header, whatever order its columns
+    have. Files with equal headers are read together; columns are matched by name and
+    those that a file lacks are null. Types are inferred."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        "value", "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    first = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    by_header = first.groupBy(F.regexp_replace("header", "^\ufeff|\r$", "").alias("header")).agg(
+        F.collect_list("file_path").alias("files"))
+    parts = [read_csv(spark, row["files"], **options) for row in by_header.orderBy("header").collect()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Parquet files; Hive-style folders become partition columns, and the default
     partition folder becomes NULL."""

@@ -256,15 +256,20 @@ def test_backfill_clears_the_null_partition_when_no_row_stays_undated(spark, tmp
     assert "event_date=__HIVE_DEFAULT_PARTITION__" not in os.listdir(tmp_path / "db" / "processed_events")
 
 
-def test_spread_leaves_wide_scans_alone(spark, tmp_path):
-    from playlytics.sources.files import spread
-    cores = spark.sparkContext.defaultParallelism
-    wide = str(tmp_path / "wide")
-    spark.range(0, 10000, numPartitions=cores * 2).write.parquet(wide)
-    scan = spark.read.parquet(wide)
-    assert "RoundRobinPartitioning" not in _plan_text(spark, spread(scan))
-    narrow = str(tmp_path / "narrow")
-    spark.range(0, 100, numPartitions=1).write.parquet(narrow)
-    spread_narrow = spread(spark.read.parquet(narrow))
-    assert "RoundRobinPartitioning" in _plan_text(spark, spread_narrow)
-    assert spread_narrow.count() == 100
+def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "1.csv").write_text("user_id,event_type\nu1,play\nu2,stop\n")
+    (tmp_path / "a" / "2.csv").write_text("event_type,user_id\nseek,u3\n")
+    from playlytics.sources.files import read_csv_by_header
+    rows = read_csv_by_header(spark, str(tmp_path)).select("user_id", "event_type").collect()
+    assert sorted(map(tuple, rows)) == [("u1", "play"), ("u2", "stop"), ("u3", "seek")]
+
+
+def test_csv_quotes(spark):
+    # Lines made up for the test: an unclosed quote, a quoted empty field, many quotes.
+    many = '"' + '""' * 10_000 + '"'
+    lines = spark.createDataFrame([("f", 1, "user_id,event_type"), ("f", 2, 'u1,"play'), ("f", 3, 'u2,""'),
+                                   ("f", 4, f"u3,{many}")], "file_name string, line_no long, line string")
+    rows, rejects = parse_csv_lines(lines)
+    assert {r["line_no"]: r["event_type"] for r in rows.collect()} == {3: None, 4: '"' * 10_000}
+    assert [r["line_no"] for r in rejects.collect()] == [2]
