@@ -4,7 +4,8 @@ Lines are sorted into a tree of fixed depth, as log parsers do: first by the num
 words, then by the leading words, where words with digits or without letters count as
 variable fields. A short line is told by its leading words alone, so whatever follows them
 is variable too; a longer one by all its words that are not variable fields. A template
-found in enough documents is page furniture, and its lines go.
+found in enough documents is page furniture, and its lines go. Lines that are mostly
+variable fields, such as rows of figures, recur only if they are the same throughout.
 
 A text made mostly of such lines is a copy of other documents, not a page with furniture.
 It is left whole, for duplicate detection to settle.
@@ -42,8 +43,10 @@ def template(line: str) -> int | None:
     words = line.split()
     if not words:
         return None
-    shown = words[:DEPTH] if DEPTH <= len(words) <= SHORT else words
-    return xxhash.xxh3_64_intdigest(f"{len(words)} {' '.join(map(FIELDS.__getitem__, shown))}") - (1 << 63)
+    shown = list(map(FIELDS.__getitem__, words[:DEPTH] if DEPTH <= len(words) <= SHORT else words))
+    if 2 * shown.count("*") > len(shown):
+        shown = words  # figures, not furniture
+    return xxhash.xxh3_64_intdigest(f"{len(words)} {' '.join(shown)}") - (1 << 63)
 
 
 def without_lines(text: str, recurring: set[int]) -> str:
