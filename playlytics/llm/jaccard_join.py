@@ -76,7 +76,7 @@ def with_needs(entries: DataFrame) -> DataFrame:
              for k in range(1, MOST + 1)]
     needs = entries.groupBy("item").agg(F.min("size").alias("_size"), *found).select(
         "item", F.least(F.array_min(F.array(*costs))["need"], F.ceil(F.col("_size") * 80 / 100)).alias("need"))
-    return entries.join(needs, "item").where(F.col("at") < short + F.col("need")).drop("at", "held")
+    return entries.join(needs, "item").where(F.col("at") < short + F.col("need")).drop("held")
 
 
 def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

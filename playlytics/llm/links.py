@@ -47,9 +47,11 @@ def linked_classes(entries: DataFrame, bodies: DataFrame,
                    similar: Callable[[str, str], Column]) -> DataFrame:
     """item and label of all items with links: the least item reached by links.
 
-    entries: key, item, need and size, for keys of two items or more. Two items are
-    compared if they share as many keys as the lesser `need` of the two, and if the lesser
-    size is at least 0.8 of the greater. bodies: item and body. similar: a condition on the
+    entries: key, item, need, size and at, for keys of two items or more. Two items are
+    compared if they share as many keys as the lesser `need` of the two, and if a
+    similarity of 0.8 is still possible: by their sizes, and by what can still be shared
+    after `at`, the place of the last shared key in the item's ordered set. Keys that are
+    not of an ordered set have -1 there. bodies: item and body. similar: a condition on the
     names of two columns with bodies.
     """
     bodies = stored(bodies.join(entries.select("item").distinct(), "item", "left_semi")
@@ -73,13 +75,17 @@ def linked_classes(entries: DataFrame, bodies: DataFrame,
         open_ = across(entries, labels_of(links))
     classes = open_.select("key", "label").distinct()
     pairs = classes.join(classes.withColumnRenamed("label", "to"), "key").where("label < to")
-    to = open_.select("key", *(F.col(c).alias(f"to_{c}") for c in ("item", "label", "need", "size")))
+    to = open_.select("key", *(F.col(c).alias(f"to_{c}") for c in ("item", "label", "need", "size", "at")))
     candidates = (pairs.join(open_, ["key", "label"])
                   .join(to.withColumnRenamed("to_label", "to"), ["key", "to"])
                   .where(alike("size", "to_size"))
                   .groupBy(F.col("item").alias("one"), F.col("to_item").alias("other"))
-                  .agg(F.count("*").alias("n"), F.min(F.least("need", "to_need")).alias("need"))
-                  .where("n >= need").select("one", "other"))
+                  .agg(F.count("*").alias("n"), F.min(F.least("need", "to_need")).alias("need"),
+                       F.min(F.col("size") + F.col("to_size")).alias("sizes"),
+                       # Keys before the last shared one that are not shared never will be.
+                       F.min(F.least(F.col("size") - F.col("at"), F.col("to_size") - F.col("to_at"))
+                             ).alias("left"))
+                  .where("n >= need AND 180 * (n + left - 1) >= 80 * sizes").select("one", "other"))
     rest = stored(compared(candidates, bodies, similar), "links")
     return labels_of(rest if links is None else links.union(rest))
 

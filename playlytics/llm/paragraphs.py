@@ -52,7 +52,7 @@ def repeated_paragraphs(df: DataFrame, key: str = "doc_id", text: str = "text",
     signed = lines.withColumn("set", signature("body"))
     found = stored(signed.select("doc", "at", "n_words", "set.*"), "paragraphs")
     entries = (found.groupBy("item").agg(F.first("size").alias("size"), F.first("bands").alias("bands"))
-               .select("item", "size", F.lit(1).alias("need"), F.explode("bands").alias("key")))
+               .select("item", "size", F.lit(1).alias("need"), F.lit(-1).alias("at"), F.explode("bands").alias("key")))
     labels = linked_classes(stored(shared_keys(entries), "bands"),
                             signed.select("set.item", "body"), similar)
     placed = found.join(labels, "item", "left").select(
