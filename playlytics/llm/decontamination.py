@@ -25,7 +25,7 @@ WORD_BYTES = (string.ascii_lowercase + string.digits).encode() + bytes(range(128
 # Lower-cases A to Z and turns what separates words into spaces; keeps the length.
 TO_WORDS = bytes(b if b in WORD_BYTES else ord(chr(b).lower()) if chr(b) in string.ascii_uppercase
                  else 32 for b in range(256))
-SHARD_WORDS = 1 << 19  # a longer text makes a shard of its own
+SHARD_WORDS = 1 << 18  # a longer text makes a shard of its own
 BLOCK_WORDS = 1 << 20
 EVERY = 8  # of the suffix positions within a run of known words, one in so many is kept
 FOUND = "n_words long, spans array<struct<start: long, end: long>>, items array<string>"

@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType
 WIDTH = 5
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-MAX_WORDS = 500_000
+MAX_WORDS = 100_000
 
 
 class WordNumbers(dict):
