@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from playlytics.llm.links import linked_classes, shared_keys
-from playlytics.llm.shingles import shingles, similar
+from playlytics.llm.shingles import shingle_sets, similar
 from playlytics.llm.tables import stored
 
 MOST = 16  # shared shingles asked for at most
@@ -33,7 +33,7 @@ def frequent_shingles(texts: DataFrame) -> dict[int, int]:
         counts = np.zeros(1 << BITS, np.int64)
         for batch in batches:
             for i in range(0, len(batch), 1000):
-                own = np.concatenate(list(map(shingles, batch["text"][i:i + 1000])))
+                own = np.concatenate(list(shingle_sets(batch["text"][i:i + 1000])))
                 counts += np.bincount((own >> np.uint64(64 - BITS)).astype(np.int64),
                                       minlength=1 << BITS)
         found = np.flatnonzero(counts)
@@ -53,8 +53,7 @@ def with_prefixes(df: DataFrame, often: dict[int, int], text: str) -> DataFrame:
         level = np.zeros(1 << BITS, np.uint64)
         level[list(often)] = list(often.values())
         rows = []
-        for body in texts:
-            own = shingles(body)
+        for own in shingle_sets(texts):
             n = len(own)
             length = min(n, n - (80 * n + 99) // 100 + MOST)
             # The frequency leads, so the order is the same for all documents.
@@ -68,6 +67,7 @@ def with_prefixes(df: DataFrame, often: dict[int, int], text: str) -> DataFrame:
 
 def with_needs(entries: DataFrame) -> DataFrame:
     """Chooses how many shared shingles each document needs, and cuts its prefix to fit."""
+    entries = entries.repartition("item")  # for both the costs and the join
     must = F.ceil(F.col("size") * 80 / 100)
     short = F.col("size") - must  # entries before the last one of the shortest prefix
     found = [F.sum(F.when(F.col("at") < short + k, F.col("held") - 1).otherwise(0)).alias(f"found_{k}")

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from playlytics.llm.links import linked_classes, shared_keys
-from playlytics.llm.shingles import mixed, shingles, similar
+from playlytics.llm.shingles import mixed, shingle_sets, similar
 from playlytics.llm.tables import stored
 
 BANDS, ROWS = 12, 3
@@ -40,7 +40,7 @@ def repeated_paragraphs(df: DataFrame, key: str = "doc_id", text: str = "text",
     """
     @F.pandas_udf("item long, size long, bands array<long>")
     def signature(bodies: pd.Series) -> pd.DataFrame:
-        sets = list(map(shingles, bodies))
+        sets = list(shingle_sets(bodies))
         return pd.DataFrame({
             "item": [xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) for own in sets],
             "size": list(map(len, sets)), "bands": list(map(band_keys, sets))})
