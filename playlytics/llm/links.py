@@ -17,6 +17,7 @@ from playlytics.llm.tables import stored
 from playlytics.operators.households import household_components
 
 PARTNER_ROUNDS = 3
+WORTH = 0.1  # another round follows one in which so many of the items found a partner
 
 
 def shared_keys(entries: DataFrame) -> DataFrame:
@@ -29,11 +30,15 @@ def shared_keys(entries: DataFrame) -> DataFrame:
 
 
 def compared(pairs: DataFrame, bodies: DataFrame, similar: Callable[[str, str], Column]) -> DataFrame:
-    """The pairs (one, other) whose bodies are similar. `bodies`: item, body."""
-    one, other = (bodies.select(F.col("item").alias(c), F.col("body").alias(f"{c}_body"))
-                  for c in ("one", "other"))
-    return pairs.join(one, "one").join(other, "other").where(
-        similar("one_body", "other_body")).select("one", "other")
+    """The pairs (one, other) whose bodies are similar. `bodies`: item, body.
+
+    The pairs are stored first, so Spark knows their size: where they are few, the bodies
+    are only scanned, and no others than those to compare are shuffled.
+    """
+    pairs = stored(pairs, "candidates")
+    one, other = (bodies.join(pairs, F.col("item") == F.col(c)).select(
+        "one", "other", F.col("body").alias(f"{c}_body")) for c in ("one", "other"))
+    return one.join(other, ["one", "other"]).where(similar("one_body", "other_body")).select("one", "other")
 
 
 def labels_of(links: DataFrame) -> DataFrame:
@@ -51,12 +56,11 @@ def linked_classes(entries: DataFrame, bodies: DataFrame,
     compared if they share as many keys as the lesser `need` of the two, and if a
     similarity of 0.8 is still possible: by their sizes, and by what can still be shared
     after `at`, the place of the last shared key in the item's ordered set. Keys that are
-    not of an ordered set have -1 there. bodies: item and body. similar: a condition on the
-    names of two columns with bodies.
+    not of an ordered set have -1 there. bodies: item and body, read once or more for each
+    comparison. similar: a condition on the names of two columns with bodies.
     """
-    bodies = stored(bodies.join(entries.select("item").distinct(), "item", "left_semi")
-                    .distinct(), "bodies")
     links, open_ = None, entries.withColumn("label", F.col("item"))
+    items = entries.select("item").distinct().count()
     for _ in range(PARTNER_ROUNDS):
         # Of each key, the first and the last item by class, if these are of two classes.
         ends = open_.groupBy("key").agg(F.min(F.struct("label", "item", "size")).alias("low"),
@@ -69,10 +73,12 @@ def linked_classes(entries: DataFrame, bodies: DataFrame,
         partner = offers.groupBy("item").agg(F.max(F.struct("n", "to")).alias("best")).select(
             F.col("item").alias("one"), F.col("best.to").alias("other"))
         found = stored(compared(partner, bodies, similar), "links")
-        if found.isEmpty():
+        joined = found.count()
+        if joined:
+            links = found if links is None else links.union(found)
+            open_ = across(entries, labels_of(links))
+        if joined < WORTH * items:
             break
-        links = found if links is None else links.union(found)
-        open_ = across(entries, labels_of(links))
     classes = open_.select("key", "label").distinct()
     pairs = classes.join(classes.withColumnRenamed("label", "to"), "key").where("label < to")
     to = open_.select("key", *(F.col(c).alias(f"to_{c}") for c in ("item", "label", "need", "size", "at")))

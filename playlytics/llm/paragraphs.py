@@ -53,8 +53,9 @@ def repeated_paragraphs(df: DataFrame, key: str = "doc_id", text: str = "text",
     found = stored(signed.select("doc", "at", "n_words", "set.*"), "paragraphs")
     entries = (found.groupBy("item").agg(F.first("size").alias("size"), F.first("bands").alias("bands"))
                .select("item", "size", F.lit(1).alias("need"), F.lit(-1).alias("at"), F.explode("bands").alias("key")))
-    labels = linked_classes(stored(shared_keys(entries), "bands"),
-                            signed.select("set.item", "body"), similar)
+    entries = stored(shared_keys(entries), "bands")
+    bodies = signed.select("set.item", "body").join(entries.select("item").distinct(), "item", "left_semi")
+    labels = linked_classes(entries, stored(bodies.dropDuplicates(["item"]), "bodies"), similar)
     placed = found.join(labels, "item", "left").select(
         "doc", "at", "n_words", F.coalesce("label", "item").alias("label"))
     classes = placed.groupBy("label").agg(F.min(F.struct("doc", "at")).alias("kept"),
