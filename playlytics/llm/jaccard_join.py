@@ -23,41 +23,60 @@ from playlytics.llm.tables import stored
 
 MOST = 16  # shared shingles asked for at most
 COMPARE = 200  # cost of comparing two documents, in looked up prefix entries
-BITS = 18  # frequencies are counted for so many bits of a shingle
+FREQUENT = 1 << 18  # shingles told apart by their frequency at most
+COUNTED, OFTEN = 1 << 21, 3  # shingles counted together, and the least count kept of each
 
 
-def frequent_shingles(texts: DataFrame) -> dict[int, int]:
-    """How many times as frequent as the mean a group of shingles is, as a power of two. Of
-    the 2 ** BITS groups, only those at four times the mean or more are returned."""
+def found_often(sets: list[np.ndarray]) -> pd.DataFrame:
+    """The shingles that OFTEN or more of the sets hold, and how many do."""
+    values = np.concatenate(sets)
+    values.sort()
+    starts = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+    counts = np.diff(starts, append=len(values))
+    return pd.DataFrame({"shingle": values[starts[counts >= OFTEN]].astype(np.int64),
+                         "n": counts[counts >= OFTEN]})
+
+
+def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles in rising order, and a level for each that rises with its
+    count. All texts are counted, some COUNTED shingles at a time; counts below OFTEN in such
+    a block are let go. At most FREQUENT shingles can reach the count asked for."""
     def count(batches):
-        counts = np.zeros(1 << BITS, np.int64)
-        for batch in batches:
-            for i in range(0, len(batch), 1000):
-                own = np.concatenate(list(shingle_sets(batch["text"][i:i + 1000])))
-                counts += np.bincount((own >> np.uint64(64 - BITS)).astype(np.int64),
-                                      minlength=1 << BITS)
-        found = np.flatnonzero(counts)
-        yield pd.DataFrame({"part": found, "n": counts[found]})
-
-    parts = texts.mapInPandas(count, "part int, n long").groupBy("part").agg(F.sum("n").alias("n"))
-    parts = stored(parts, "shingle-counts")
-    mean = (parts.agg(F.sum("n")).first()[0] or 0) / (1 << BITS)
-    often = parts.where(F.col("n") >= 4 * max(mean, 1)).collect()  # a quarter of the groups at most
-    return {row["part"]: int(np.log2(row["n"] / max(mean, 1))) for row in often}
-
-
-def with_prefixes(df: DataFrame, often: dict[int, int], text: str) -> DataFrame:
+        held, size = [], 0
+        for own in shingle_sets(text for batch in batches for text in batch["text"]):
+            held.append(own)
+            size += len(own)
+            if size >= COUNTED:
+                yield found_often(held)
+                held, size = [], 0
+        if held:
+            yield found_often(held)
+
+    counts = stored(texts.mapInPandas(count, "shingle long, n long").groupBy("shingle")
+                    .agg(F.sum("n").alias("n")), "shingle-counts")
+    least = max((counts.agg(F.sum("n")).first()[0] or 0) / FREQUENT, OFTEN)
+    often = counts.where(F.col("n") >= least).toPandas()
+    found = often["shingle"].to_numpy(np.int64).astype(np.uint64)
+    order = np.argsort(found)
+    levels = 1 + np.log2(often["n"].to_numpy(np.float64) / least).astype(np.uint64)
+    return found[order], levels[order]
+
+
+def with_prefixes(df: DataFrame, often: tuple[np.ndarray, np.ndarray], text: str) -> DataFrame:
     """`df` with the number of shingles, a digest of the set and its longest prefix."""
+    frequent = np.append(often[0], np.uint64(2 ** 64 - 1))
+    levels = np.append(often[1], np.uint64(0))
+
     @F.pandas_udf("n long, digest binary, prefix array<long>")
     def prefix(texts: pd.Series) -> pd.DataFrame:
-        level = np.zeros(1 << BITS, np.uint64)
-        level[list(often)] = list(often.values())
         rows = []
         for own in shingle_sets(texts):
             n = len(own)
             length = min(n, n - (80 * n + 99) // 100 + MOST)
             # The frequency leads, so the order is the same for all documents.
-            order = level[own >> np.uint64(64 - BITS)] << np.uint64(57) | own >> np.uint64(7)
+            at = np.searchsorted(frequent, own)
+            level = np.where(frequent[at] == own, levels[at], np.uint64(0))
+            order = level << np.uint64(57) | own >> np.uint64(7)
             rows.append((n, hashlib.md5(own.tobytes()).digest(),
                          np.sort(order)[:length].astype(np.int64)))
         return pd.DataFrame(rows, columns=["n", "digest", "prefix"])

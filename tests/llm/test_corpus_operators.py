@@ -51,6 +51,11 @@ def test_similar_documents_equal_all_pairs(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in got} == {key: len(s) for key, s in sets.items()}
 
 
+def test_similar_documents_of_no_rows(spark):
+    rows = similar_documents(spark.createDataFrame([], "doc_id long, text string"))
+    assert rows.columns == ["doc_id", "n_shingles", "component_id"] and rows.count() == 0
+
+
 def test_paragraphs_repeated_in_other_documents(spark):
     rng = random.Random(2)
     passage, own = sentence(rng, 60), [" ".join(sentence(rng, 40)) for _ in range(6)]
