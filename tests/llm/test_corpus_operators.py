@@ -52,7 +52,7 @@ def test_similar_documents_equal_all_pairs(spark):
 
 
 def test_similar_documents_of_no_rows(spark):
-    rows = similar_documents(spark.createDataFrame([], "doc_id long, text string"))
+    rows = jaccard_join.similar_documents(spark.createDataFrame([], "doc_id long, text string"))
     assert rows.columns == ["doc_id", "n_shingles", "component_id"] and rows.count() == 0
 
 
