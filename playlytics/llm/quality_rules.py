@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs are chosen so that few good documents are lost.
 
 Every rule compares one share of a text with a cutoff and rejects what lies above. The
-cutoffs come from labelled documents: within a stratum (by default a language), a rule
-takes the strictest cutoff for which an exact binomial test still shows, with the wanted
-confidence, that it rejects no more than its part of the allowed share of good documents.
-Cutoffs are tested from lenient to strict and the first failure ends the search, so that
-trying many needs no correction; over rules and strata, the error is split evenly
-(Bonferroni). A stratum with too few labels to prove anything keeps all its documents.
+cutoffs come from labelled documents. They move together along one fixed path from lenient
+to strict, and each stratum (by default a language) takes the strictest step for which an
+exact binomial test still shows, with the wanted confidence, that all rules together lose no
+more than the allowed share of its good documents. The first failure ends the search, so
+that trying many steps needs no correction; over strata, the error is split evenly
+(Bonferroni). A stratum with too few labels to prove anything keeps all its documents: with
+four strata, 2 % and a confidence of 95 %, it takes 217 good ones.
 """
 
 from __future__ import annotations
@@ -29,7 +30,11 @@ RULES = {
 }
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_punctuation", "n_capitals", "n_lines",
           "n_dup_lines", "n_repeat_words"]
-LEVELS = 100  # cutoffs are multiples of 1 / LEVELS
+# Cutoffs halfway along the path. Few good texts have many symbols; refrains and lists repeat.
+HALFWAY = {"symbols": 0.1, "punctuation": 0.2, "capitals": 0.3, "repeated_words": 0.5,
+           "repeated_lines": 0.5}
+STEPS = 100
+PATH = {rule: [cutoff ** (2 * i / STEPS) for i in range(1, STEPS + 1)] for rule, cutoff in HALFWAY.items()}
 
 
 def text_counts(text: str) -> tuple[int, ...]:
@@ -84,16 +89,20 @@ def at_most(k: int, n: int, p: float) -> float:
     return total
 
 
-def strictest_cutoff(levels: list[int], share: float, error: float) -> float | None:
-    """levels[i]: good documents whose share lies above i cutoffs and no more. The
-    strictest cutoff proven to reject at most `share` of them; None if none is."""
-    n, rejected, cutoff = sum(levels), 0, None
-    for i in range(LEVELS, 0, -1):
-        rejected += levels[i]
-        if at_most(rejected, n, share) > error:
-            break
-        cutoff = i / LEVELS
-    return cutoff
+def steps_passed(rule: str, counts: str):
+    """How many steps of the path a text passes before the rule rejects it."""
+    return F.size(F.filter(F.array(*map(F.lit, PATH[rule])), lambda cutoff: share(rule, counts) <= cutoff))
+
+
+def strictest_step(passed: dict[int, int], share: float, error: float) -> int:
+    """The last step of the path proven to lose at most `share` of the good documents, 0 if
+    none is. passed[i]: how many of them pass i steps and no more."""
+    n, lost = sum(passed.values()), 0
+    for step in range(1, STEPS + 1):
+        lost += passed.get(step - 1, 0)
+        if at_most(lost, n, share) > error:
+            return step - 1
+    return STEPS
 
 
 def choose_cutoffs(labelled: DataFrame, max_rejected: float = 0.02, confidence: float = 0.95,
@@ -101,35 +110,28 @@ def choose_cutoffs(labelled: DataFrame, max_rejected: float = 0.02, confidence:
     """One row per stratum with a struct `cutoffs`, which holds a cutoff or null per rule.
 
     `labelled` has the stratum, the counts and a column `good` (1 or 0) for each labelled
-    document; rows without a label are left out. All rules together reject at most
+    document; rows without a label are left out. All rules together lose at most
     `max_rejected` of the good documents of each stratum, with `confidence` for all
-    strata at once. A null stratum is the same as an empty one.
+    strata at once. What the base checks reject anyway is not lost to the rules. A null
+    stratum is the same as an empty one.
     """
-    names = list(RULES)
-    good = labelled.where(F.col("good") == 1).select(
+    steps = F.least(*(steps_passed(rule, counts) for rule in PATH))
+    by_steps = labelled.where(F.col("good") == 1).groupBy(
         F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
-        F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.least(F.ceil(
-            share(r, counts) * LEVELS) - 1, F.lit(LEVELS)).alias("level"))
-            for r in names))).alias("r")).select("stratum", "r.*")
-    # A share of exactly a cutoff stays, so it lies above one cutoff less.
-    by_level = good.groupBy("stratum", "rule", F.greatest("level", F.lit(0)).alias("level")
-                            ).agg(F.count("*").alias("n"))
-    by_rule = by_level.groupBy("stratum", "rule").agg(
-        F.map_from_entries(F.collect_list(F.struct("level", "n"))).alias("levels"))
-    strata = by_level.select(F.count_distinct("stratum").alias("strata"))
-
-    @F.pandas_udf("double")
-    def cutoff(levels: pd.Series, strata: pd.Series) -> pd.Series:
-        return pd.Series([strictest_cutoff(
-            [dict(found).get(i, 0) for i in range(LEVELS + 1)], max_rejected / len(names),
-            (1 - confidence) / (len(names) * n)) for found, n in zip(levels, strata)], dtype=float)
+        F.when(base_failed(counts), STEPS).otherwise(steps).alias("steps")).agg(F.count("*").alias("n"))
+    by_stratum = by_steps.groupBy("stratum").agg(
+        F.map_from_entries(F.collect_list(F.struct("steps", "n"))).alias("passed"))
+    strata = by_steps.select(F.count_distinct("stratum").alias("strata"))
+
+    @F.pandas_udf("int")
+    def chosen(passed: pd.Series, strata: pd.Series) -> pd.Series:
+        return pd.Series([strictest_step(dict(found), max_rejected, (1 - confidence) / n)
+                          for found, n in zip(passed, strata)], dtype="int32")
 
     # `strata` is a single row.
-    chosen = by_rule.crossJoin(F.broadcast(strata)).select(
-        "stratum", "rule", cutoff("levels", "strata").alias("cutoff"))
-    return chosen.groupBy("stratum").agg(F.struct(*(
-        F.max(F.when((F.col("rule") == r) & ~F.isnan("cutoff"), F.col("cutoff"))).alias(r)
-        for r in names)).alias("cutoffs"))
+    return by_stratum.crossJoin(F.broadcast(strata)).withColumn("step", chosen("passed", "strata")).select(
+        "stratum", F.struct(*(F.when(F.col("step") > 0, F.get(F.array(*map(F.lit, path)), F.col(
+            "step") - 1)).alias(rule) for rule, path in PATH.items())).alias("cutoffs"))
 
 
 def with_verdicts(df: DataFrame, cutoffs: DataFrame, stratum: str = "lang",

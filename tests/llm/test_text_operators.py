@@ -112,6 +112,19 @@ def test_cutoffs_lose_few_good_documents(spark):
     assert all(not r["broken_rules"] for r in judged if r["doc_id"] == 9001)  # too few labels in its language
 
 
+def test_217_good_labels_in_each_of_four_languages_prove_cutoffs(spark):
+    # Labels made up for the test. Some good texts fail the base checks, which costs the rules nothing.
+    good, short, junk = (100, 1000, 0, 0, 0, 5, 0, 0), (10, 50, 40, 0, 0, 1, 0, 0), (100, 1000, 300, 0, 0, 5, 0, 0)
+    rows = [(lang, 1, short if i < 9 else good) for lang, n in (("de", 217), ("en", 400), ("es", 217), ("fr", 216))
+            for i in range(n)] + [(lang, 0, junk) for lang in ("de", "en", "es", "fr")]
+    counts = ", ".join(f"{c}: long" for c in quality_rules.COUNTS)
+    df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                               f"doc_id long, lang string, good int, counts struct<{counts}>")
+    judged = quality_rules.judge(df, df.select("doc_id", df["good"].alias("quality")))
+    kept = judged.where("good = 0 AND size(broken_rules) = 0").collect()
+    assert [r["lang"] for r in kept] == ["fr"]
+
+
 def test_binomial_tail_is_exact():
     from math import comb
     for n, k, p in [(50, 0, 0.1), (200, 3, 0.05), (1000, 10, 0.02)]:
