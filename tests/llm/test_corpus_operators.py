@@ -77,6 +77,18 @@ def test_recurring_line_templates_go(spark):
     assert got[50] == "\n".join(own[0:2]) and got[90] is None and got[91] == ""
 
 
+def test_recurring_lines_go_from_short_texts_and_copied_bodies_stay(spark):
+    rng = random.Random(8)
+    notice, body = " ".join(sentence(rng, 20)), [" ".join(sentence(rng, 15)) for _ in range(6)]
+    rows = [(i, f"{' '.join(sentence(rng, 30))}\n{notice}") for i in range(12)]
+    rows += [(20, f"own words\n{notice}"), (21, notice)]
+    copies = {30 + i: "\n".join([*body[:i % 6], " ".join(sentence(rng, 15)), *body[i % 6 + 1:]]) for i in range(40)}
+    got = {r["doc_id"]: r["kept_text"] for r in line_templates.drop_recurring_lines(
+        frame(spark, [*rows, *copies.items()])).collect()}
+    assert all(got[i] == text.split("\n")[0] for i, text in rows[:13]) and got[21] == ""
+    assert {i: got[i] for i in copies} == copies
+
+
 def test_shards_have_equal_bytes_and_whole_groups(spark):
     rng = random.Random(6)
     data = ["x" * rng.randint(0, 400) + str(i % 700) for i in range(2000)] + ["same text"] * 300 + [None, ""]
