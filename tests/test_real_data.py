@@ -157,6 +157,22 @@ def test_anomaly_model_flags_an_injected_spike(spark):
     assert [(r.event_hour.day, r.event_hour.hour, r.events) for r in flagged] == [(9, 14, 60)]
 
 
+def test_anomaly_model_flags_silent_days_and_counts_them_as_zeros(spark):
+    # Events made up for the test, all at noon: IN is silent on the 8th and from the 12th on, US
+    # has events every fifth day, GB every day, and one date lies far off.
+    days = {"IN": [*range(1, 8), 9, 10, 11], "US": [1, 6, 11], "GB": range(1, 14)}
+    rows = [("play", f"2024-03-{day:02d}T12:00:00Z", "tv", country)
+            for country, active in days.items() for day in active for _ in range(20)]
+    df = spark.createDataFrame([*rows, ("play", "2090-01-01T12:00:00Z", "tv", "FR")],
+                               "event_type string, event_timestamp string, device_type string, country string")
+    got = anomalies.volume_anomaly_model(df).where("hour_of_day = 12").collect()
+    at = {(r.country, r.event_hour.day): r for r in got}
+    assert len(at) == len(got) == 13 * 3 + 1
+    assert [day for day in range(1, 14) if at["IN", day].anomaly][:1] == [8] and at["IN", 8].events == 0
+    assert (at["US", 11].history, at["US", 11].expected) == (10, 4.0)
+    assert not any(at["GB", day].anomaly for day in range(1, 14))
+
+
 def test_households_match_union_find_on_tables(spark, folder):
     pe = _pandas(folder, "player_events")[["user_id", "profile_id"]]
     parent = {}
