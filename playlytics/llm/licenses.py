@@ -1,6 +1,7 @@
 """Finds license notices in documents, as whole phrases and as blocks close to a template.
 
-A block (a line of text) matches a template when it holds at least a given share of the
+A block is a line of text, or a paragraph of several lines, as notices are often wrapped;
+paragraphs end at a line without words. A block matches a template when it holds at least a given share of the
 template's distinct words. This is an exact set-similarity join: words are ordered from
 rare to frequent over the whole corpus, and a block that holds enough of a template must
 hold one of the template's rarest words, so blocks and templates meet on those alone.
@@ -45,8 +46,8 @@ def count_words(text):
 
 def matching_blocks(texts: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                     containment: float = 0.9, text: str = "text") -> DataFrame:
-    """One row for each line of a text and each template it matches: the columns of `texts`
-    other than the text, `label` and `share`, the part of the template's words in the line.
+    """One row for each block of a text and each template it matches: the columns of `texts`
+    other than the text, `label` and `share`, the part of the template's words in the block.
     """
     spark = texts.sparkSession
     known = spark.createDataFrame([(i, label, body) for i, (label, body) in enumerate(templates)],
@@ -74,8 +75,10 @@ def matching_blocks(texts: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     def may_match(column):
         return reduce(or_, (F.contains(column, F.lit(word)) for word in rare))
 
+    lines = F.split(F.lower(text), "\n")
+    wrapped = F.filter(F.split(F.lower(text), rf"\n{OTHER}*\n"), lambda block: F.contains(block, F.lit("\n")))
     blocks = (texts.where(may_match(F.lower(text)))
-              .withColumn("_block", F.explode(F.split(F.lower(text), "\n"))).drop(text)
+              .withColumn("_block", F.explode(F.concat(lines, wrapped))).drop(text)
               .where(may_match(F.col("_block")))
               .withColumn("_held", F.array_intersect(by_rarity, F.split("_block", OTHER + "+")))
               .where(F.size("_held") >= fewest))
@@ -96,7 +99,7 @@ def scan_licenses(df: DataFrame, key: str = "doc_id", text: str = "text",
     """One row per row of `df`: the key; n_words; n_base, first_word and last_word (how often
     the phrases of PHRASES stand in the text, and the words at which the first and the last
     of them start, from 0); base_labels; labels, those of matching blocks too; and score,
-    the best share of a template found in a line, 1 for a whole phrase.
+    the best share of a template found in a block, 1 for a whole phrase.
 
     ASCII case is ignored. Null texts have no words. Labels are distinct, sorted and joined
     by commas. Rows with the same key and text get the same result each.

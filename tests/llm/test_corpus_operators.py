@@ -116,3 +116,12 @@ def test_license_phrases_and_notices(spark):
     assert (got[3]["base_labels"], got[3]["labels"]) == ("", "cc-by-nc")
     assert got[4]["n_base"] == 0 and got[4]["labels"] == ""
     assert (got[5]["base_labels"], got[5]["first_word"]) == ("gpl", 1)
+
+
+def test_license_notices_wrapped_over_lines(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without", "modification, are permitted "
+           "provided that the following conditions are met:")
+    rows = [(0, "Some name\n\n" + "\n".join(bsd) + "\n\nother"), (1, "\n\n".join(bsd)),
+            (2, "/*\n * " + "\n * ".join(bsd) + "\n *\n */"), (3, "\n *\n".join(bsd))]
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(frame(spark, rows)).collect()}
+    assert got == {0: "bsd", 1: "", 2: "bsd", 3: ""}
