@@ -34,9 +34,15 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the first document of each class of similar ones, and all without words."""
-    first = jaccard_join.similar_documents(docs).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keeps the first document of each class of similar ones, and all without words.
+
+    Of rows with the same doc_id and text one stays. Rows without a doc_id can't be told
+    apart, so all of them stay.
+    """
+    named = docs.where(F.col("doc_id").isNotNull())
+    first = jaccard_join.similar_documents(named).where("component_id = doc_id").select("doc_id").distinct()
+    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

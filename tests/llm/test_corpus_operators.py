@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import corpus_pipeline
 from playlytics.llm import jaccard_join, licenses, line_templates, paragraphs, sharding
 
 SCHEMA = "doc_id long, text string, n_words string, labels string, item string, size string"
@@ -56,6 +57,14 @@ def test_similar_documents_of_no_rows(spark):
     assert rows.columns == ["doc_id", "n_shingles", "component_id"] and rows.count() == 0
 
 
+def test_one_of_similar_documents_stays_with_repeated_rows_and_null_ids(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, None), (3, None),
+            (None, "a b c d e f"), (None, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[3], rows[5], rows[6]], key=str)
+
+
 def test_paragraphs_repeated_in_other_documents(spark):
     rng = random.Random(2)
     passage, own = sentence(rng, 60), [" ".join(sentence(rng, 40)) for _ in range(6)]
