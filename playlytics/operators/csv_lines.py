@@ -21,13 +21,16 @@ def clean_line(c="line") -> F.Column:
     return F.regexp_replace(F.regexp_replace(text, "^\ufeff", ""), "\r$", "")
 
 
-def split_fields(c) -> F.Column:
+def split_fields(c, close_quotes: bool = False) -> F.Column:
     """Fields of a CSV line: quotes removed, doubled quotes made single, unquoted empty
-    fields NULL. NULL for a line with an unclosed quote.
+    fields NULL. A line with an unclosed quote gives NULL, or has the quote closed at its end.
 
     Of the pieces between the line's quotes, every second one lies inside quotes. Only
     commas in the others separate fields; they become line breaks, which no line holds.
     """
+    if close_quotes:
+        c = F.col(c) if isinstance(c, str) else c
+        c = F.when(F.size(F.split(c, '"', -1)) % 2 == 0, F.concat(c, F.lit('"'))).otherwise(c)
     pieces = F.split(c, '"', -1)
     marked = F.array_join(F.transform(pieces, lambda piece, i: F.when(
         i % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece)), '"')

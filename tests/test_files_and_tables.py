@@ -265,6 +265,21 @@ def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [("u1", "play"), ("u2", "stop"), ("u3", "seek")]
 
 
+def test_csv_column_types_fit_the_values_of_all_files(spark, tmp_path):
+    # Files made up for the test: the second one holds a time that is none, an open quote,
+    # a short line, a surplus field, a byte-order mark and carriage returns.
+    (tmp_path / "1.csv").write_text("n,at,seen,x\n1,2026-01-05T10:00:00Z,2026-01-05 10:00:00,1.5\n\n")
+    (tmp_path / "2.csv").write_text(
+        '\ufeffseen,at,n\r\n2026-01-06T00:00:00+02:00,2026-13-45T99:61:00,2,7\r\n,"a,b\r\n')
+    from playlytics.sources.files import read_csv_by_header
+    df = read_csv_by_header(spark, str(tmp_path))
+    assert dict(df.dtypes) == {"at": "string", "n": "bigint", "seen": "timestamp", "x": "double"}
+    rows = df.select("n", "at", F.unix_seconds("seen").alias("seen"), "x").collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        (1, "2026-01-05T10:00:00Z", 1767607200, 1.5), (2, "2026-13-45T99:61:00", 1767650400, None),
+        (None, "a,b", None, None)]
+
+
 def test_csv_quotes(spark):
     # Lines made up for the test: an unclosed quote, a quoted empty field, many quotes.
     many = '"' + '""' * 10_000 + '"'
