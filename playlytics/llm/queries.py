@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from playlytics.llm import (byte_bpe, decontamination, jaccard_join, licenses, line_templates,
+from playlytics.llm import (byte_bpe, decontamination, jaccard_join, licenses, line_templates, packing,
                             paragraphs, quality_rules, sharding, substrings, token_counts)
 from playlytics.llm.tables import stored
 
@@ -97,3 +97,9 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in each document."""
     return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each piece of a document in sequences of 4096 tokens."""
+    pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
