@@ -12,6 +12,7 @@ ranked within their length by Spark, and each finds its place by its rank.
 from __future__ import annotations
 
 import bisect
+import re
 from array import array
 from collections import defaultdict
 from functools import lru_cache
@@ -23,32 +24,49 @@ from tokenizers import Tokenizer
 
 from playlytics.llm.tables import stored
 
-WORDS = 1 << 17  # words whose ids a task keeps before it starts afresh
+WORDS = 1 << 19  # words whose ids a task keeps before it starts afresh, some 150 bytes each
 RANKED = 250_000  # pieces of one length that one task ranks
-SPACES = str.maketrans("\t\n\v\f\r", "     ")
-BATCH = 4096  # words encoded at once
+# A word and the punctuation after it, which an apostrophe may not open: "'s" is a token.
+LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~][!-/:-@\[-`{-~]*)?").fullmatch
+# Byte-level vocabularies write bytes as letters: printable Latin-1 as itself, the others as
+# the letters from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
 
 
 @lru_cache(1)
 def encoder(path: str):
     """A function from texts to their ids, as little-endian 32-bit numbers.
 
-    The vocabulary's merges never cross white space, so the library encodes each word between
-    spaces once, and texts are put together from the words' ids.
+    The vocabulary's merges never cross white space, so each word between spaces is encoded
+    once, and texts are put together from the words' ids. Latin words, perhaps with
+    punctuation after them, are lower-cased here and go straight to the library's merges;
+    all others go through the whole library.
     """
     library, known = Tokenizer.from_file(path), {}
     library.no_truncation()
     library.no_padding()
 
+    def merged(word: str) -> bytes:
+        return array("I", [token.id for token in library.model.tokenize(word)]).tobytes()
+
+    marks = lru_cache(4096)(merged)
+
+    def ids(word: str) -> bytes:
+        latin = LATIN_WORD(word)
+        if not latin:
+            return array("I", library.encode(word, add_special_tokens=False).ids).tobytes()
+        letters, mark = latin[1].lower(), latin[2]
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return merged(letters) + marks(mark) if mark else merged(letters)
+
     def encode(text: str) -> bytes:
-        words = text.translate(SPACES).split(" ")
+        words = text.encode("utf-8", "replace").split()  # at ASCII white space
         if len(known) > WORDS:
             known.clear()
-        new = [w for w in set(words) if w not in known]
-        for at in range(0, len(new), BATCH):
-            part = new[at:at + BATCH]
-            for word, found in zip(part, library.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
+        for word in set(words).difference(known):
+            known[word] = ids(word.decode())
         return b"".join([known[w] for w in words])
 
     return encode

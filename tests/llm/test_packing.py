@@ -76,7 +76,8 @@ def test_sequences_are_put_together_and_empty_tables_give_none(spark):
     assert pack(token_pieces(docs.limit(0), VOCABULARY)).count() == 0
 
 
-@pytest.mark.parametrize("text", ["ΑΣ σ", "a\x1cb c\x85d", "don't<|startoftext|>x"])
+@pytest.mark.parametrize("text", ["ΑΣ σ", "a\x1cb c\x85d", "don't<|startoftext|>x", "Übel.'s", "ÉÀÿß×a÷ ªº",
+                                  "they're,it's 'tis", "ab.*'re", "e\u0301te\u0301 x\u0301."])
 def test_words_are_encoded_as_in_whole_texts(text):
     from tokenizers import Tokenizer
     ids = Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
