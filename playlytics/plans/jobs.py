@@ -13,10 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playlytics.functions import epoch_date
+from playlytics.operators.dashboard import dashboard_cube as cube
 from playlytics.operators.enrich import with_epoch_time
 from playlytics.operators.quality import (ColumnCount, RulesetFailed, evaluate_ruleset,
                                           publish_results, reconcile_counts)
+from playlytics.operators.recommendations import (learn_tastes, quality_on_hidden_plays, recommend,
+                                                  title_plays)
 from playlytics.operators.rollup import rollup_events
+from playlytics.operators.titles import enrich_with_catalog, titles_not_listed
 from playlytics.session import run_folder, use_utc
 from playlytics.sinks.files import write_parquet
 from playlytics.sinks.tables import (drop_partitions_before, replace_partitions,
@@ -160,6 +164,36 @@ def retention_purge(spark: SparkSession, raw_dir: str,
     return rows_per_partition(purge_before(spark, f"{database}.{PROCESSED_TABLE}", cutoff))
 
 
+def dashboard_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The dashboard's figures as one curated table, read back."""
+    use_utc(spark)
+    database = fresh_database(spark, run_folder(spark, "dashboard"), "curated")
+    return write_catalog_table(cube(read_raw_table(spark, raw_dir, "player_events")), f"{database}.dashboard_cube")
+
+
+def catalog_enriched_events(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All events with their titles' catalog data as a date-partitioned table, read back. The
+    table titles_not_listed beside it names the titles that the catalog lacks."""
+    use_utc(spark)
+    database = fresh_database(spark, run_folder(spark, "enriched-events"))
+    events, catalog = (read_raw_table(spark, raw_dir, name) for name in ("player_events", "title_catalog"))
+    write_catalog_table(titles_not_listed(events, catalog), f"{database}.titles_not_listed")
+    enriched = enrich_with_catalog(events, catalog)
+    return write_catalog_table(enriched, f"{database}.enriched_events", by=("event_date",)).select(*enriched.columns)
+
+
+def title_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ten titles for every user who played one. The run's folder also gets the learned model
+    (`model`) and its quality on hidden plays (`quality`)."""
+    use_utc(spark)
+    base = run_folder(spark, "recommendations")
+    title_plays(read_raw_table(spark, raw_dir, "player_events")).write.parquet(f"{base}/plays")
+    plays = spark.read.parquet(f"{base}/plays")
+    write_parquet(quality_on_hidden_plays(plays, f"{base}/model-without-hidden-plays"), f"{base}/quality")
+    learn_tastes(plays, f"{base}/model")
+    return recommend(spark, f"{base}/model", plays)
+
+
 def _job_sql() -> dict[str, str]:
     from playlytics.functions import duckdb_sql as R
     processed = (f"SELECT *, {R.epoch_ts('event_ts')} AS event_timestamp, "

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import (anomalies, counts, dedup, enrich, households, quality,
-                                  records, sessions, sketches, trends, usage)
+from playlytics.operators import (anomalies, concurrency, counts, dedup, enrich, households, quality,
+                                  records, sessions, sketches, titles, trends, usage)
 from playlytics.session import use_utc
 from playlytics.sources import read_raw_table
 
@@ -206,3 +206,11 @@ def session_length_distribution(spark, raw_dir):
 
 def completion_latency(spark, raw_dir):
     return trends.completion_latency(player_events(spark, raw_dir))
+
+
+def peak_concurrent_viewers(spark, raw_dir):
+    return concurrency.peak_concurrent_viewers(player_events(spark, raw_dir))
+
+
+def watch_next_titles(spark, raw_dir):
+    return titles.watch_next_titles(player_events(spark, raw_dir))

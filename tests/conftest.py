@@ -48,7 +48,7 @@ def duck_for(folder: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ["player_events", "epoch_events", "stream_records", "csv_lines"]:
+    for name in ["player_events", "epoch_events", "stream_records", "csv_lines", "title_catalog"]:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")

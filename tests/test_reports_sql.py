@@ -2,9 +2,9 @@
 
 import pytest
 
-from playlytics.operators import (anomalies, counts, dedup, enrich, quality, records,
-                                  rollup, sessions, trends, usage)
-from playlytics.plans import reports
+from playlytics.operators import (anomalies, concurrency, counts, dashboard, dedup, enrich, quality,
+                                  records, rollup, sessions, titles, trends, usage)
+from playlytics.plans import jobs, reports
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -45,6 +45,10 @@ CASES = [
     (reports.completion_by_device, trends.COMPLETION_BY_DEVICE_SQL, False),
     (reports.title_trending, trends.TITLE_TRENDING_SQL, False),
     (reports.session_length_distribution, sessions.SESSION_LENGTH_DISTRIBUTION_SQL, False),
+    (reports.peak_concurrent_viewers, concurrency.PEAK_CONCURRENT_VIEWERS_SQL, False),
+    (reports.watch_next_titles, titles.WATCH_NEXT_TITLES_SQL, False),
+    (jobs.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL, False),
+    (jobs.catalog_enriched_events, titles.CATALOG_ENRICHED_EVENTS_SQL, False),
 ]
 
 
@@ -57,6 +61,12 @@ def test_report_matches_sql(spark, plan, sql, ordered, folder):
     assert_same_rows(plan(spark, path), duck_for(path), sql, ordered=ordered)
 
 
+def test_titles_the_catalog_lacks_match_sql(spark, sf001):
+    from playlytics.sources import read_raw_table
+    events, catalog = (read_raw_table(spark, sf001, name) for name in ("player_events", "title_catalog"))
+    assert_same_rows(titles.titles_not_listed(events, catalog), duck_for(sf001), titles.TITLES_NOT_LISTED_SQL)
+
+
 def test_rollup_matches_sql(spark, sf001):
     from playlytics.sources import read_raw_table
     df = rollup.rollup_events(read_raw_table(spark, sf001, "player_events"))
