@@ -14,6 +14,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from playlytics.operators.counts import filter_event_type
+from playlytics.session import ensure_checkpoint_dir
 
 NUMBERED = 250_000  # ids that one task numbers
 
@@ -38,8 +39,8 @@ def numbered(df: DataFrame, column: str, name: str) -> DataFrame:
         column, (F.col("_begin") + F.col("_number")).cast("int").alias(name))
 
 
-def learn_tastes(plays: DataFrame, path: str, rank: int = 16, rounds: int = 10, alpha: float = 10.0,
-                 regularization: float = 0.1, seed: int = 7) -> None:
+def learn_tastes(plays: DataFrame, path: str, rank: int = 8, rounds: int = 10, alpha: float = 1.0,
+                 regularization: float = 1.0, seed: int = 7) -> None:
     """Learns a model from `plays` (user_id, title_id, plays) and saves it in the new folder
     `path`: the factors, and the numbers under which they know users and titles."""
     numbered(plays, "user_id", "user").write.parquet(f"{path}/users")
@@ -60,18 +61,19 @@ def recommend(spark: SparkSession, path: str, plays: DataFrame, best: int = 10)
 
     `path` holds a saved model. Users and titles it doesn't know take no part until a model is
     learned anew. Users are taken in groups by the number of titles they played, up to powers
-    of two: a group's first titles are as many more as its users may have played, so what is
-    scored out stays in proportion to the plays.
+    of four: a group's first titles are as many more as its users may have played, so what is
+    scored stays in proportion to the plays.
     """
+    ensure_checkpoint_dir(spark)
     users, titles = (spark.read.parquet(f"{path}/{name}") for name in ("users", "titles"))
     model = ALSModel.load(f"{path}/factors")
-    played = plays.join(users, "user_id").join(titles, "title_id", "left").select("user", "title")
-    grouped = played.groupBy("user").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("power"))
+    played = plays.join(users, "user_id").join(titles, "title_id", "left").select("user", "title").checkpoint()
+    grouped = played.groupBy("user").agg(F.ceil(F.log2(F.count("*")) / 2).cast("int").alias("power")).checkpoint()
     powers = [row["power"] for row in grouped.select("power").distinct().orderBy("power").collect()]
     if not powers:
         return spark.createDataFrame([], "user_id string, rank int, title_id string, score double")
     first = reduce(DataFrame.union, (model.recommendForUserSubset(
-        grouped.where(F.col("power") == power), best + 2 ** power) for power in powers))
+        grouped.where(F.col("power") == power), best + 4 ** power) for power in powers))
     scored = first.select("user", F.inline("recommendations")).join(played, ["user", "title"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("rating"), "title"))
     return (scored.withColumn("rank", rank).where(F.col("rank") <= best).join(users, "user").join(titles, "title")
