@@ -30,7 +30,8 @@ def parse_object(c, schema: T.StructType) -> Column:
     """
     t = stripped_data(c)
     arr = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema))
-    return F.when(t.startswith("{") & t.endswith("}") & (F.size(arr) == 1), arr.getItem(0))
+    closed = ~t.rlike(r"\}\s*\]") | F.try_parse_json(t).isNotNull()
+    return F.when(t.startswith("{") & t.endswith("}") & (F.size(arr) == 1) & closed, arr.getItem(0))
 
 
 def is_one_object(c) -> Column:
@@ -57,7 +58,9 @@ def with_parsed_records(df: DataFrame, schema: T.StructType, data: str = "data",
     out = df.withColumn("_t", stripped_data(data))
     out = out.withColumn("_arr", F.from_json(F.concat(F.lit("["), F.col("_t"), F.lit("]")),
                                              T.ArrayType(schema)))
-    one = F.col("_t").startswith("{") & F.col("_t").endswith("}") & (F.size("_arr") == 1)
+    # A bracket after an object may close the added one early, and hide what follows it.
+    closed = ~F.col("_t").rlike(r"\}\s*\]") | F.try_parse_json("_t").isNotNull()
+    one = F.col("_t").startswith("{") & F.col("_t").endswith("}") & (F.size("_arr") == 1) & closed
     out = out.withColumn("_one", F.coalesce(one, F.lit(False)))
     out = out.withColumns({
         "_rec": F.when(F.col("_one"), F.col("_arr").getItem(0)),

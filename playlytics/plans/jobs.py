@@ -16,14 +16,16 @@ from playlytics.functions import epoch_date
 from playlytics.operators.dashboard import dashboard_cube as cube
 from playlytics.operators.enrich import with_epoch_time
 from playlytics.operators.quality import (ColumnCount, RulesetFailed, evaluate_ruleset,
-                                          publish_results, reconcile_counts)
+                                          publish_results, reconcile_counts, split_dead_letters)
 from playlytics.operators.recommendations import (learn_tastes, quality_on_hidden_plays, recommend,
                                                   title_plays)
+from playlytics.operators.records import parse_stream_events
+from playlytics.operators.replay import TEXT_FIELDS, recovered_events
 from playlytics.operators.rollup import rollup_events
 from playlytics.operators.titles import enrich_with_catalog, titles_not_listed
-from playlytics.session import run_folder, use_utc
+from playlytics.session import ensure_checkpoint_dir, run_folder, use_utc
 from playlytics.sinks.files import write_parquet
-from playlytics.sinks.tables import (drop_partitions_before, replace_partitions,
+from playlytics.sinks.tables import (append_with_schema, drop_partitions_before, replace_partitions,
                                      write_catalog_table)
 from playlytics.sources import read_raw_table
 from playlytics.sources.catalog import create_database, show_partitions, show_tables
@@ -94,6 +96,23 @@ def backfill_dates(spark: SparkSession, table: str, raw: DataFrame, affected_raw
     return spark.table(table)
 
 
+def replay_dead_letters(spark: SparkSession, dead: DataFrame, table: str, still_dead: str) -> None:
+    """Appends the events recovered from dead records to a table of accepted events, and keeps
+    the records of which nothing is usable, with their text, in the folder `still_dead`.
+
+    Events are left out whose event_id the table has, and so are those without one that an
+    earlier replay added, told by sequence_number and position. So a second replay adds nothing.
+    """
+    events = recovered_events(dead).checkpoint()
+    accepted = spark.table(table)
+    known = accepted.where("event_id IS NOT NULL").select("event_id")
+    added = accepted.where("position IS NOT NULL").select("sequence_number", "position")
+    new = events.join(known, "event_id", "left_anti").join(added, ["sequence_number", "position"], "left_anti")
+    # Written out, because the table it is compared with changes.
+    append_with_schema(new.select(*events.columns).checkpoint(), table, update_schema=False)
+    write_parquet(dead.join(events, "sequence_number", "left_anti"), still_dead)
+
+
 def purge_before(spark: SparkSession, table: str, cutoff: dt.date) -> DataFrame:
     """Drop date partitions older than ``cutoff``; keep newer dates and the NULL date."""
     drop_partitions_before(spark, table, cutoff)
@@ -194,6 +213,24 @@ def title_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
     return recommend(spark, f"{base}/model", plays)
 
 
+def dead_letter_replay(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Events recovered from the stream's dead records and appended to the accepted ones. The
+    replay runs twice; the second run adds nothing."""
+    use_utc(spark)
+    ensure_checkpoint_dir(spark)
+    base = run_folder(spark, "replay")
+    table = f"{fresh_database(spark, base)}.stream_events"
+    good, dead = split_dead_letters(read_raw_table(spark, raw_dir, "stream_records"))
+    accepted = parse_stream_events(good).select(
+        "sequence_number", F.lit(None).cast("int").alias("position"), "arrival_ts", *TEXT_FIELDS, "event_ts",
+        "event_date")
+    write_catalog_table(accepted, table, by=("event_date",))
+    for run in (1, 2):
+        replay_dead_letters(spark, dead, table, f"{base}/still-dead-{run}")
+    return spark.table(table).where("position IS NOT NULL").select(
+        "sequence_number", "position", *TEXT_FIELDS, "event_ts")
+
+
 def _job_sql() -> dict[str, str]:
     from playlytics.functions import duckdb_sql as R
     processed = (f"SELECT *, {R.epoch_ts('event_ts')} AS event_timestamp, "
