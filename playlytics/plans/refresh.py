@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playlytics.operators.quality import ColumnCount, RulesetFailed, evaluate_ruleset
 from playlytics.operators.rollup import rollup_events
 from playlytics.plans.jobs import processed_events
 from playlytics.sinks.tables import write_catalog_table
 from playlytics.sources.catalog import create_database
+from playlytics.sources.files import csv_fields_by_header
 
 
 def checked(raw: DataFrame, rules=(ColumnCount(">", 0),)) -> DataFrame:
@@ -48,6 +49,21 @@ def refresh_table(spark: SparkSession, job: str, source: str, target: str, path:
     return write_catalog_table(result, target, path, partitions).select(*result.columns)
 
 
+def register_csv_files(spark: SparkSession, location: str, table: str, columns: list[str],
+                       partition: str = "ingest_date") -> DataFrame:
+    """Registers all CSV files below a folder as one catalog table that can be queried by column
+    name, and returns it. A refresh shows files landed since.
+
+    Files order their columns differently, which no table over the files themselves can follow.
+    So the table holds their fields, as text, each under the name its own file's header gives.
+    It is partitioned by a date taken from the folder `<partition>=...`, null without one.
+    """
+    rows = csv_fields_by_header(spark, location, columns)
+    folder = F.regexp_extract("file_path", f"/{partition}=([^/]+)/", 1)
+    dated = rows.withColumn(partition, F.try_to_date(F.try_url_decode(folder), "yyyy-MM-dd")).drop("file_path")
+    return write_catalog_table(dated, table, by=(partition,)).select(*columns, partition)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="playlytics.plans.refresh", description=refresh_table.__doc__)
     parser.add_argument("job", choices=sorted(JOBS))

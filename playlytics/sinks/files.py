@@ -89,3 +89,10 @@ def publish_keyed_records(df: DataFrame, path: str, key: str = "user_id") -> Dat
     records = keyed_records(df, key)
     records.write.mode("overwrite").json(path)
     return records
+
+
+def append_stream(df: DataFrame, path: str, checkpoint: str, by: str, trigger: dict | None = None):
+    """Starts a stream that appends to Parquet files partitioned by a column, exactly once. By
+    default it takes what is there and ends."""
+    return (df.writeStream.format("parquet").partitionBy(by).option("path", path)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
