@@ -22,6 +22,11 @@ def stripped_data(c="data") -> Column:
     return strip_ws(_col(c))
 
 
+def is_one_value(t: Column) -> Column:
+    """Whether the text can stand as the value of a field, so that no bracket closes too early."""
+    return F.from_json(F.concat(F.lit('{"value":'), t, F.lit("}")), "value string")["value"].isNotNull()
+
+
 def parse_object(c, schema: T.StructType) -> Column:
     """The record's fields as a struct, or NULL unless the text is exactly one JSON object.
 
@@ -30,7 +35,7 @@ def parse_object(c, schema: T.StructType) -> Column:
     """
     t = stripped_data(c)
     arr = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema))
-    closed = ~t.rlike(r"\}\s*\]") | F.try_parse_json(t).isNotNull()
+    closed = ~t.rlike(r"\}\s*\]") | is_one_value(t)
     return F.when(t.startswith("{") & t.endswith("}") & (F.size(arr) == 1) & closed, arr.getItem(0))
 
 
@@ -59,7 +64,7 @@ def with_parsed_records(df: DataFrame, schema: T.StructType, data: str = "data",
     out = out.withColumn("_arr", F.from_json(F.concat(F.lit("["), F.col("_t"), F.lit("]")),
                                              T.ArrayType(schema)))
     # A bracket after an object may close the added one early, and hide what follows it.
-    closed = ~F.col("_t").rlike(r"\}\s*\]") | F.try_parse_json("_t").isNotNull()
+    closed = ~F.col("_t").rlike(r"\}\s*\]") | is_one_value(F.col("_t"))
     one = F.col("_t").startswith("{") & F.col("_t").endswith("}") & (F.size("_arr") == 1) & closed
     out = out.withColumn("_one", F.coalesce(one, F.lit(False)))
     out = out.withColumns({

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-
-from playlytics.operators.csv_lines import split_fields
+from pyspark.sql import types as T
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -63,14 +62,13 @@ def write_csv_result(df: DataFrame, path: str) -> None:
 
 def read_csv_result(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """Read back a file written by ``write_csv_result``: unquoted empty fields are NULL,
-    quoted empty fields are empty text."""
-    lines = spark.read.text(path).withColumn("_pos", F.monotonically_increasing_id())
-    fields = split_fields(F.col("value"))
-    body = lines.where(F.col("_pos") > 0).select(fields.alias("_f"))
-    names = [part.strip().split(" ")[0] for part in schema_ddl.split(",")]
-    types = [part.strip().split(" ", 1)[1] for part in schema_ddl.split(",")]
-    return body.select(*[F.col("_f")[i].cast(t).alias(n)
-                         for i, (n, t) in enumerate(zip(names, types))])
+    quoted empty fields are empty text, and quoted values may hold line breaks."""
+    schema = T._parse_datatype_string(schema_ddl)
+    marked = "\0"  # Spark would read quoted empty text as NULL too
+    rows = (spark.read.options(header=True, multiLine=True, escape='"', emptyValue=marked)
+            .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema])).csv(path))
+    return rows.select(*(F.when(F.col(f.name) == marked, "").otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
+                         for f in schema))
 
 
 def keyed_records(df: DataFrame, key: str = "user_id") -> DataFrame:

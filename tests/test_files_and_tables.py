@@ -71,7 +71,8 @@ def test_jsonl_round_trip_and_replace(spark, tmp_path):
 
 
 def test_csv_result_keeps_null_apart_from_empty(spark, tmp_path):
-    rows = [(None, 1), ("", 2), (" UK", 3), ("a,b", 4), ('q"x', 5), ("IN", 6)]
+    rows = [(None, 1), ("", 2), (" UK", 3), ("a,b", 4), ('q"x', 5), ("IN", 6),
+            ('two\nlines,\n"quoted"', 7), ("a\\b", 8)]
     df = spark.createDataFrame(rows, "country string, events bigint")
     out = str(tmp_path / "result")
     write_csv_result(df, out)
