@@ -2,8 +2,8 @@
 
 A paragraph is a line of enough words. Its MinHash signature is cut into bands; two
 paragraphs that agree in any band are compared word by word. With BANDS bands of ROWS
-values, two paragraphs of similarity 0.8 meet with a chance of 0.9998. Similar paragraphs
-form classes, of which the first paragraph stays.
+values, two paragraphs of similarity 0.8 meet with a chance of 0.998, and of similarity 0.3
+with one of 0.04. Similar paragraphs form classes, of which the first paragraph stays.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from playlytics.llm.links import linked_classes, shared_keys
 from playlytics.llm.shingles import mixed, shingle_sets, similar
 from playlytics.llm.tables import stored
 
-BANDS, ROWS = 12, 3
-SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(20))[:, None]
+BANDS, ROWS = 16, 5
+FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(20)).astype(np.uint32)[:, None] | np.uint32(1)
 
 
 def band_keys(own: np.ndarray) -> np.ndarray:
     """A number for each band of the signature of a set of shingles."""
-    least = mixed(own[None, :] ^ SEEDS).min(axis=1).reshape(BANDS, ROWS)
+    least = ((own >> np.uint64(32)).astype(np.uint32) * FACTORS).min(axis=1).reshape(BANDS, ROWS).astype(np.uint64)
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in least.T:
         keys = mixed(keys * np.uint64(31) + row)
@@ -50,11 +50,14 @@ def repeated_paragraphs(df: DataFrame, key: str = "doc_id", text: str = "text",
              .withColumn("n_words", F.size(F.array_remove(F.split("body", r"[ \t-\r]+"), "")))
              .where(F.col("n_words") >= min_words))
     signed = lines.withColumn("set", signature("body"))
-    found = stored(signed.select("doc", "at", "n_words", "set.*"), "paragraphs")
+    found = stored(signed.select("doc", "at", "n_words", F.xxhash64("body").alias("print"), "set.*"), "paragraphs")
     entries = (found.groupBy("item").agg(F.first("size").alias("size"), F.first("bands").alias("bands"))
                .select("item", "size", F.lit(1).alias("need"), F.lit(-1).alias("at"), F.explode("bands").alias("key")))
     entries = stored(shared_keys(entries), "bands")
-    bodies = signed.select("set.item", "body").join(entries.select("item").distinct(), "item", "left_semi")
+    # Each set's words are read from one of its paragraphs, without signing all of them again.
+    places = found.join(entries.select("item").distinct(), "item", "left_semi").groupBy("item").agg(
+        F.min(F.struct("doc", "at", "print")).alias("place")).select("item", "place.*")
+    bodies = lines.withColumn("print", F.xxhash64("body")).join(places, ["doc", "at", "print"]).select("item", "body")
     labels = linked_classes(entries, stored(bodies.dropDuplicates(["item"]), "bodies"), similar)
     placed = found.join(labels, "item", "left").select(
         "doc", "at", "n_words", F.coalesce("label", "item").alias("label"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playlytics.llm import (byte_bpe, decontamination, jaccard_join, licenses, line_templates, packing,
-                            paragraphs, quality_rules, sharding, substrings, token_counts)
+                            paragraphs, passages, quality_rules, sharding, substrings, token_counts)
 from playlytics.llm.tables import stored
 
 
@@ -65,8 +65,12 @@ def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs that repeat across documents, and which of them would be removed."""
-    return paragraphs.repeated_paragraphs(table(spark, folder, "documents"))
+    """Paragraphs that repeat across documents, alike or word for word inside longer ones, and
+    which of them would be removed. Parts of paragraphs have a first word in the text instead of
+    a paragraph's number."""
+    docs = table(spark, folder, "documents")
+    parts = passages.repeated_passages(docs)
+    return paragraphs.repeated_paragraphs(docs).unionByName(parts, allowMissingColumns=True)
 
 
 def drop_template_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,10 +73,9 @@ def blocks(texts: Iterable[str]) -> Iterator[list[bytes]]:
         yield block
 
 
-def shingle_sets(texts: Iterable[str]) -> Iterator[np.ndarray]:
-    """For each text its distinct shingles of WIDTH words in rising order. Words stand
-    between ASCII white space and are compared without ASCII case. Fewer words make one
-    shingle, and no words make none."""
+def numbered_texts(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, list[tuple[int, int]]]]:
+    """The words of some texts at a time as numbers, and where each text starts and ends in
+    them. Words stand between ASCII white space and are compared without ASCII case."""
     for block in blocks(texts):
         data = b" ".join(block)
         starts, numbers, at = [], [], 0
@@ -88,10 +87,17 @@ def shingle_sets(texts: Iterable[str]) -> Iterator[np.ndarray]:
             numbers.append(found)
             at = end
         words = np.concatenate(numbers) if numbers else np.empty(0, np.uint64)
-        whole = windows(words, WIDTH)
         ends = np.cumsum([len(text) + 1 for text in block])
         lasts = np.searchsorted(np.concatenate(starts), ends).tolist() if starts else [0] * len(block)
-        for low, high in zip([0, *lasts], lasts):
+        yield words, list(zip([0, *lasts], lasts))
+
+
+def shingle_sets(texts: Iterable[str]) -> Iterator[np.ndarray]:
+    """For each text its distinct shingles of WIDTH words in rising order. Fewer words make
+    one shingle, and no words make none."""
+    for words, places in numbered_texts(texts):
+        whole = windows(words, WIDTH)
+        for low, high in places:
             if high - low >= WIDTH:
                 yield distinct(whole[low:high - WIDTH + 1])
             else:
