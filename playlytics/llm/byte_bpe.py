@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -28,6 +29,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 # Encoded pieces kept before the table is started afresh, to bound a task's memory.
 MAX_PIECES = 200_000
+HANDED_ON = 500  # texts whose ids are handed on together
 
 
 class ByteEncoder(dict):
@@ -47,11 +49,11 @@ class ByteEncoder(dict):
         for token in self.ranks:
             self.matcher.add_word(token)
         self.split = regex.compile(pattern).findall
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.fits: dict[int, bool] = {}  # by both tokens' ids, which take little memory
 
     def may_follow(self, last: str, token: str) -> bool:
         """Whether merging the bytes of both tokens gives these two tokens."""
-        key = (last, token)
+        key = self.ranks[last] << 32 | self.ranks[token]
         if key not in self.fits:
             if len(self.fits) >= MAX_PIECES:
                 self.fits.clear()
@@ -134,9 +136,12 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text",
     ranks = read_ranks(ranks_path)
 
     @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = byte_encoder(ranks)
-        return pd.Series([array("i", encoder.encode(t)) for t in texts], dtype=object)
+        for texts in batches:
+            for at in range(0, len(texts), HANDED_ON):
+                part = texts.iloc[at:at + HANDED_ON]
+                yield pd.Series([array("i", encoder.encode(t)) for t in part], dtype=object)
 
     return df.withColumn(name, encode(F.coalesce(F.col(text), F.lit(""))))
 
