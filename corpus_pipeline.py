@@ -13,24 +13,41 @@ from playlytics.llm.queries import table, tokenizer
 from playlytics.llm.tables import stored
 
 
-def with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
-    """The documents' own columns, with another text and its length."""
-    changed = docs.withColumn("text", F.col(text))
-    if "n_chars" in columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast("long"))
-    return changed.select(columns)
+def apart(docs: DataFrame, *own: str) -> DataFrame:
+    """The columns `own`, and the documents' others put away in one, so that no column that an
+    operator adds can replace one of theirs."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in own]
+    return docs.select(*own, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def together(docs: DataFrame, columns: list[str], text: str | F.Column = "text") -> DataFrame:
+    """The documents' own columns again, with another text and its length."""
+    body = F.col(text) if isinstance(text, str) else text
+    own = {"text": body, "n_chars": F.length(body).cast("long")} if str(text) != "text" else {}
+
+    def column(name: str) -> F.Column:
+        found = own.get(name, F.col(name) if name in ("doc_id", "lang", "text") and name in docs.columns
+                        else F.col("_others")[name])
+        return found.alias(name)
+
+    return docs.select(*map(column, columns))
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents that pass the base checks and break none of the learnt rules."""
-    counted = quality_rules.with_text_counts(docs)
+    """Keeps documents that pass the base checks and break none of the learnt rules.
+
+    Null and empty texts are too short and go. Repeated rows are judged alike.
+    """
+    counted = quality_rules.with_text_counts(apart(docs, "doc_id", "lang", "text"))
     judged = quality_rules.judge(counted, table(spark, folder, "labels"))
-    return judged.where(~quality_rules.base_failed() & (F.size("broken_rules") == 0)).select(docs.columns)
+    return together(judged.where(~quality_rules.base_failed() & (F.size("broken_rules") == 0)), docs.columns)
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes lines whose template recurs across documents."""
-    return with_text(line_templates.drop_recurring_lines(docs), "kept_text", docs.columns)
+    """Removes lines whose template recurs across documents. Every row stays; null texts stay
+    null, and repeated rows get the same text."""
+    kept = line_templates.drop_recurring_lines(apart(docs, "doc_id", "text"))
+    return together(kept, docs.columns, "kept_text")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,15 +63,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts passages of benchmark items out of the texts."""
-    found = decontamination.with_contamination(docs, table(spark, folder, "benchmark"))
-    cut = found.withColumn("_cut", F.when(F.size("found.spans") > 0, decontamination.remove_spans(
-        "text", "found.spans")).otherwise(F.col("text")))
-    return with_text(cut, "_cut", docs.columns)
+    """Cuts passages of benchmark items out of the texts. Every row stays; null texts stay null."""
+    found = decontamination.with_contamination(apart(docs, "doc_id", "text"), table(spark, folder, "benchmark"))
+    cut = F.when(F.size("found.spans") > 0, decontamination.remove_spans("text", "found.spans"))
+    return together(found.withColumn("cut", cut.otherwise(F.col("text"))), docs.columns, "cut")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each row's text; a null or empty text has none."""
     encoded = byte_bpe.encode_texts(docs, tokenizer("byte_bpe_50k.tiktoken"))
     return encoded.select("doc_id", "source", "lang", F.size("tokens").alias("n_tokens"), "tokens")
 
