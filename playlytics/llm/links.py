@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from playlytics.llm.tables import stored
@@ -18,6 +20,9 @@ from playlytics.operators.households import household_components
 
 PARTNER_ROUNDS = 3
 WORTH = 0.1  # another round follows one in which so many of the items found a partner
+CROWD = 32  # items of more classes than this on one key are compared in blocks
+BLOCK = 256  # items of a crowded key in a block
+PAIRS = 2048  # pairs whose keys are looked at together
 
 
 def shared_keys(entries: DataFrame) -> DataFrame:
@@ -48,6 +53,62 @@ def labels_of(links: DataFrame) -> DataFrame:
     return household_components(ends, "item", "link").select("item", F.col("household_id").alias("label"))
 
 
+def crowded_pairs(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The pairs (one, other) of different classes that have a crowded key in common and may be
+    similar by all keys they share.
+
+    Such a key's items are dealt into blocks. Two blocks are compared inside a task, so only
+    pairs that may be similar leave it, each at the first crowded key that both items have.
+    """
+    marked = entries.join(crowded, "key", "left").withColumn("crowded", F.col("held").isNotNull())
+    keys = F.sort_array(F.collect_list(F.struct("key", "at", "crowded")))
+    sets = marked.groupBy("item").agg(F.first("label").alias("label"), F.min("need").alias("need"),
+                                      F.min("size").alias("size"), keys.alias("own"))
+    parts = F.ceil(F.col("items") / BLOCK).cast("int")
+    items = marked.where("crowded").groupBy("key").agg(F.count("*").alias("items"))
+    dealt = (marked.where("crowded").select("key", "item").join(items.select("key", parts.alias("parts")), "key")
+             .withColumn("part", F.pmod(F.xxhash64("item"), F.col("parts")).cast("int"))
+             .withColumn("beside", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    blocks = dealt.select("key", "item", "part", F.least("part", "beside").alias("low"),
+                          F.greatest("part", "beside").alias("high")).join(sets, "item").select(
+        "key", "low", "high", "part", "item", "label", "need", "size", F.col("own.key").alias("keys"),
+        F.col("own.at").alias("ats"), F.col("own.crowded").alias("marks"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        key, apart = rows["key"].iloc[0], rows["low"].iloc[0] != rows["high"].iloc[0]
+        lengths = rows["keys"].map(len).to_numpy()
+        values, column, held = np.unique(np.concatenate(rows["keys"].to_list()), return_inverse=True,
+                                         return_counts=True)
+        owner = np.repeat(np.arange(len(rows)), lengths)
+        places = np.full((len(rows), len(values)), -2, np.int32)
+        places[owner, column] = np.concatenate(rows["ats"].to_list())
+        marks = np.zeros(len(values), bool)
+        marks[column] = np.concatenate(rows["marks"].to_list())
+        places, marks, values = places[:, held > 1], marks[held > 1], values[held > 1]
+        has = places > -2
+        both = has.astype(np.float32)
+        shared = both @ both.T
+        before = both[:, marks & (values < key)]
+        size, need, label, part = (rows[c].to_numpy() for c in ("size", "need", "label", "part"))
+        may = (shared >= np.minimum.outer(need, need)) & (before @ before.T == 0)
+        may &= 100 * np.minimum.outer(size, size) >= 80 * np.maximum.outer(size, size)
+        may &= label[:, None] < label
+        if apart:
+            may &= part[:, None] != part
+        one, other = np.nonzero(may)
+        kept = np.zeros(len(one), bool)
+        for start in range(0, len(one), PAIRS):
+            i, j = one[start:start + PAIRS], other[start:start + PAIRS]
+            last = has.shape[1] - 1 - (has[i] & has[j])[:, ::-1].argmax(axis=1)
+            # Keys before the last shared one that are not shared never will be.
+            left = np.minimum(size[i] - places[i, last], size[j] - places[j, last])
+            kept[start:start + PAIRS] = 180 * (shared[i, j] + left - 1) >= 80 * (size[i] + size[j])
+        return pd.DataFrame({"one": rows["item"].to_numpy()[one[kept]], "other": rows["item"].to_numpy()[other[kept]]})
+
+    kind = entries.schema["item"].dataType.simpleString()
+    return blocks.groupBy("key", "low", "high").applyInPandas(compare, f"one {kind}, other {kind}")
+
+
 def linked_classes(entries: DataFrame, bodies: DataFrame,
                    similar: Callable[[str, str], Column]) -> DataFrame:
     """item and label of all items with links: the least item reached by links.
@@ -80,9 +141,12 @@ def linked_classes(entries: DataFrame, bodies: DataFrame,
         if joined < WORTH * items:
             break
     classes = open_.select("key", "label").distinct()
+    crowded = stored(classes.groupBy("key").agg(F.count("*").alias("held")).where(F.col("held") > CROWD), "crowded")
+    few = open_.join(crowded, "key", "left_anti")
+    classes = classes.join(crowded, "key", "left_anti")
     pairs = classes.join(classes.withColumnRenamed("label", "to"), "key").where("label < to")
-    to = open_.select("key", *(F.col(c).alias(f"to_{c}") for c in ("item", "label", "need", "size", "at")))
-    candidates = (pairs.join(open_, ["key", "label"])
+    to = few.select("key", *(F.col(c).alias(f"to_{c}") for c in ("item", "label", "need", "size", "at")))
+    candidates = (pairs.join(few, ["key", "label"])
                   .join(to.withColumnRenamed("to_label", "to"), ["key", "to"])
                   .where(alike("size", "to_size"))
                   .groupBy(F.col("item").alias("one"), F.col("to_item").alias("other"))
@@ -92,6 +156,8 @@ def linked_classes(entries: DataFrame, bodies: DataFrame,
                        F.min(F.least(F.col("size") - F.col("at"), F.col("to_size") - F.col("to_at"))
                              ).alias("left"))
                   .where("n >= need AND 180 * (n + left - 1) >= 80 * sizes").select("one", "other"))
+    if crowded.limit(1).count():
+        candidates = candidates.union(crowded_pairs(open_, crowded)).distinct()
     rest = stored(compared(candidates, bodies, similar), "links")
     return labels_of(rest if links is None else links.union(rest))
 
