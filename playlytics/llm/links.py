@@ -21,7 +21,7 @@ from playlytics.operators.households import household_components
 PARTNER_ROUNDS = 3
 WORTH = 0.1  # another round follows one in which so many of the items found a partner
 CROWD = 32  # items of more classes than this on one key are compared in blocks
-BLOCK = 256  # items of a crowded key in a block
+BLOCK = 512  # items of a crowded key in a block
 PAIRS = 2048  # pairs whose keys are looked at together
 
 
@@ -68,9 +68,8 @@ def crowded_pairs(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     items = marked.where("crowded").groupBy("key").agg(F.count("*").alias("items"))
     dealt = (marked.where("crowded").select("key", "item").join(items.select("key", parts.alias("parts")), "key")
              .withColumn("part", F.pmod(F.xxhash64("item"), F.col("parts")).cast("int"))
-             .withColumn("beside", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    blocks = dealt.select("key", "item", "part", F.least("part", "beside").alias("low"),
-                          F.greatest("part", "beside").alias("high")).join(sets, "item").select(
+             .join(sets, "item").withColumn("beside", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    blocks = dealt.withColumns({"low": F.least("part", "beside"), "high": F.greatest("part", "beside")}).select(
         "key", "low", "high", "part", "item", "label", "need", "size", F.col("own.key").alias("keys"),
         F.col("own.at").alias("ats"), F.col("own.crowded").alias("marks"))
 
