@@ -32,6 +32,11 @@ def device_norm(c: str = "device_type") -> str:
     return f"trim(lower({c}), ' ')"
 
 
+def unicode_stripped(c: str) -> str:
+    space = r"[\s\v\p{Z}\x{85}]"
+    return f"regexp_replace({c}, '^{space}+|{space}+$', '', 'g')"
+
+
 # Stream records: text without surrounding white space, and whether it is one object.
 def stripped(c: str = "data") -> str:
     return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"

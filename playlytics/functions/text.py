@@ -23,6 +23,11 @@ def strip_ws(c) -> Column:
     return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
+def strip_unicode_ws(c) -> Column:
+    """Remove all leading and trailing white space, no-break and wide spaces too."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def completion_flag(c="event_type", literal: str = "complete") -> Column:
     """1 when the event type equals the completion literal exactly, else 0 (NULL too)."""
     return F.when(_col(c) == F.lit(literal), F.lit(1)).otherwise(F.lit(0))

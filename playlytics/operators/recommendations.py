@@ -26,7 +26,7 @@ def title_plays(events: DataFrame, event_type: str = "play") -> DataFrame:
     ).groupBy("user_id", "title_id").agg(F.count("*").alias("plays"))
 
 
-def numbered(df: DataFrame, column: str, name: str) -> DataFrame:
+def numbered(df: DataFrame, column: str, name: str, kind: str = "int") -> DataFrame:
     """Each distinct value of `column` with a number from 0 on. Values are dealt by hash, and
     each part is numbered by itself from where the last one ended."""
     values = df.select(column).distinct()
@@ -36,7 +36,7 @@ def numbered(df: DataFrame, column: str, name: str) -> DataFrame:
         F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_begin"))
     number = F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1
     return dealt.withColumn("_number", number).join(begins, "_part").select(
-        column, (F.col("_begin") + F.col("_number")).cast("int").alias(name))
+        column, (F.col("_begin") + F.col("_number")).cast(kind).alias(name))
 
 
 def learn_tastes(plays: DataFrame, path: str, rank: int = 8, rounds: int = 10, alpha: float = 1.0,

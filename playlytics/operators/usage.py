@@ -8,7 +8,7 @@ tasks before its final count.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 from playlytics.functions import arrival_hour, normalize_device, utc_hour
@@ -63,21 +63,24 @@ def normalize_phrase_udf() -> F.Column:
     return F.pandas_udf(normalize, T.StringType())
 
 
-def search_query_counts(events: DataFrame, search_type: str = "search") -> DataFrame:
-    """Searches and searching users per normalized phrase.
+def phrase(text: Column) -> Column:
+    """``text`` normalized like ``normalize_phrase``.
 
     Pure-ASCII phrases, which Unicode normalization cannot change, are normalized with
     JVM string functions; only the others are handed to the vectorized Python path (the
     ASCII ones reach it as NULLs), all in one scan.
     """
-    searches = events.where((F.col("event_type") == F.lit(search_type))
-                            & F.col("search_query").isNotNull())
-    text = F.col("search_query")
     ascii_only = text.rlike(r"^[\x00-\x7F]*$")
     plain = F.trim(F.regexp_replace(F.lower(text), r"[\s\x1c-\x1f]+", " "))
     other = normalize_phrase_udf()(F.when(~ascii_only, text))
-    phrases = searches.select(F.when(ascii_only, plain).otherwise(other).alias("query"),
-                              "user_id")
+    return F.when(ascii_only, plain).otherwise(other)
+
+
+def search_query_counts(events: DataFrame, search_type: str = "search") -> DataFrame:
+    """Searches and searching users per normalized phrase."""
+    searches = events.where((F.col("event_type") == F.lit(search_type))
+                            & F.col("search_query").isNotNull())
+    phrases = searches.select(phrase(F.col("search_query")).alias("query"), "user_id")
     return phrases.where(F.col("query") != "").groupBy("query").agg(
         _count().alias("searches"), F.countDistinct("user_id").alias("users"))
 

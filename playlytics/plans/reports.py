@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import (anomalies, concurrency, counts, dedup, enrich, households, quality,
-                                  records, sessions, sketches, titles, trends, usage)
+from playlytics.operators import (accounts, anomalies, concurrency, counts, dedup, enrich, households, quality,
+                                  records, searches, sessions, sketches, titles, trends, usage, viewing)
 from playlytics.session import use_utc
 from playlytics.sources import read_raw_table
 
@@ -27,6 +27,10 @@ def stream_records(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_raw_table(spark, raw_dir, "stream_records")
 
 
+def title_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return read_raw_table(spark, raw_dir, "title_catalog")
+
+
 def total_events(spark, raw_dir):
     return counts.total_events(epoch_events(spark, raw_dir))
 
@@ -214,3 +218,23 @@ def peak_concurrent_viewers(spark, raw_dir):
 
 def watch_next_titles(spark, raw_dir):
     return titles.watch_next_titles(player_events(spark, raw_dir))
+
+
+def account_sharing(spark, raw_dir):
+    return accounts.account_sharing(player_events(spark, raw_dir))
+
+
+def search_outcomes(spark, raw_dir):
+    return searches.search_outcomes(player_events(spark, raw_dir))
+
+
+def audience_retention_curve(spark, raw_dir):
+    return viewing.audience_retention_curve(player_events(spark, raw_dir), title_catalog(spark, raw_dir))
+
+
+def continue_watching(spark, raw_dir):
+    return viewing.continue_watching(player_events(spark, raw_dir), title_catalog(spark, raw_dir))
+
+
+def genre_daily_usage(spark, raw_dir):
+    return viewing.genre_daily_usage(player_events(spark, raw_dir), title_catalog(spark, raw_dir))

@@ -2,8 +2,8 @@
 
 import pytest
 
-from playlytics.operators import (anomalies, concurrency, counts, dashboard, dedup, enrich, quality,
-                                  records, rollup, sessions, titles, trends, usage)
+from playlytics.operators import (accounts, anomalies, concurrency, counts, dashboard, dedup, enrich, quality,
+                                  records, rollup, searches, sessions, titles, trends, usage, viewing)
 from playlytics.plans import jobs, reports
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -47,6 +47,11 @@ CASES = [
     (reports.session_length_distribution, sessions.SESSION_LENGTH_DISTRIBUTION_SQL, False),
     (reports.peak_concurrent_viewers, concurrency.PEAK_CONCURRENT_VIEWERS_SQL, False),
     (reports.watch_next_titles, titles.WATCH_NEXT_TITLES_SQL, False),
+    (reports.account_sharing, accounts.ACCOUNT_SHARING_SQL, False),
+    (reports.search_outcomes, searches.SEARCH_OUTCOMES_SQL, False),
+    (reports.audience_retention_curve, viewing.AUDIENCE_RETENTION_CURVE_SQL, False),
+    (reports.continue_watching, viewing.CONTINUE_WATCHING_SQL, False),
+    (reports.genre_daily_usage, viewing.GENRE_DAILY_USAGE_SQL, False),
     (jobs.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL, False),
     (jobs.catalog_enriched_events, titles.CATALOG_ENRICHED_EVENTS_SQL, False),
 ]
