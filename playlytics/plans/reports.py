@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import (accounts, anomalies, concurrency, counts, dedup, enrich, households, quality,
-                                  records, searches, sessions, sketches, titles, trends, usage, viewing)
+from playlytics.operators import (accounts, anomalies, churn, concurrency, counts, dedup, enrich, households,
+                                  quality, records, searches, sessions, sketches, titles, trends, usage, viewing)
 from playlytics.session import use_utc
 from playlytics.sources import read_raw_table
 
@@ -238,3 +238,7 @@ def continue_watching(spark, raw_dir):
 
 def genre_daily_usage(spark, raw_dir):
     return viewing.genre_daily_usage(player_events(spark, raw_dir), title_catalog(spark, raw_dir))
+
+
+def churn_risk(spark, raw_dir, as_of=dt.datetime(2026, 1, 28, tzinfo=dt.timezone.utc)):
+    return churn.churn_risk(player_events(spark, raw_dir), as_of)
