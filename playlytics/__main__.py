@@ -11,12 +11,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from playlytics.plans import exports, jobs, reports, steps, streams
+from playlytics.plans import exports, jobs, reports, steps, streams, warehouse
 
 
 def commands() -> dict:
     found = {}
-    for module in (reports, jobs, exports, streams, steps):
+    for module in (reports, jobs, exports, streams, steps, warehouse):
         for name, fn in vars(module).items():
             own = inspect.isfunction(fn) and fn.__module__ == module.__name__
             if name.startswith("_") or not own:

@@ -6,7 +6,7 @@ from playlytics.__main__ import commands, main
 def test_commands_cover_the_plans():
     table = commands()
     for name in ["top_titles", "job_raw_to_processed", "sink_jsonl", "stream_ingest",
-                 "epoch_to_date", "household_components"]:
+                 "epoch_to_date", "household_components", "warehouse_star_schema"]:
         assert name in table
 
 
