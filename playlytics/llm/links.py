@@ -60,7 +60,7 @@ def crowded_pairs(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     Such a key's items are dealt into blocks. Two blocks are compared inside a task, so only
     pairs that may be similar leave it, each at the first crowded key that both items have.
     """
-    marked = entries.join(crowded, "key", "left").withColumn("crowded", F.col("held").isNotNull())
+    marked = entries.drop("held").join(crowded, "key", "left").withColumn("crowded", F.col("held").isNotNull())
     keys = F.sort_array(F.collect_list(F.struct("key", "at", "crowded")))
     sets = marked.groupBy("item").agg(F.first("label").alias("label"), F.min("need").alias("need"),
                                       F.min("size").alias("size"), keys.alias("own"))
