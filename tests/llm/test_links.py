@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from playlytics.llm import jaccard_join, links
+from playlytics.llm import jaccard_join, links, paragraphs
 
 
 @pytest.mark.parametrize("crowd,block", [(32, 256), (1, 5)])
@@ -30,3 +30,13 @@ def test_crowded_keys_lose_no_link(spark, monkeypatch, crowd, block):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(df).collect()}
     assert found == dict(enumerate(label)) and 3 < len(set(label)) < len(texts)
+
+
+def test_paragraphs_on_crowded_bands_are_compared(spark, monkeypatch):
+    # Paragraphs made up for the test: copies of one with a word changed in each.
+    monkeypatch.setattr(links, "CROWD", 1)
+    monkeypatch.setattr(links, "PARTNER_ROUNDS", 0)
+    texts = [" ".join(f"x{n}" if i == n + 50 else f"w{i}" for i in range(100)) for n in range(12)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = paragraphs.repeated_paragraphs(df).collect()
+    assert {r.doc_id for r in found} == set(range(12)) and sum(not r.removed for r in found) == 1
