@@ -45,6 +45,16 @@ def test_reruns_replace_the_named_table(spark, odd, tmp_path, job, table):
         refresh_table(spark, job, source, source, str(tmp_path / "out"))
 
 
+def test_listing_leaves_out_temporary_views(spark, tmp_path):
+    database = fresh_database(spark, str(tmp_path / "db"))
+    write_catalog_table(spark.range(1), f"{database}.own")
+    spark.range(1).createOrReplaceTempView("passing_view")
+    try:
+        assert [tuple(r) for r in show_tables(spark, database).collect()] == [(database, "own", False)]
+    finally:
+        spark.catalog.dropTempView("passing_view")
+
+
 def test_erased_users_leave_no_file_and_other_dates_stay(spark, tmp_path):
     # Events made up for the test: three dated days and one without a date.
     data = [(user, day and f"2026-01-0{day}T10:00:00Z", n) for day, users in
