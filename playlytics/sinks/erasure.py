@@ -8,6 +8,8 @@ from playlytics.session import ensure_checkpoint_dir
 from playlytics.sinks.tables import replace_partitions
 from playlytics.sources.catalog import quote
 
+EVERYWHERE = 1_000_000  # user ids that every task can hold at once
+
 
 def one_of(dates: list, column: str = "event_date") -> Column:
     """Whether a date, which may be null, is one of `dates`."""
@@ -38,20 +40,22 @@ def erase_users(spark: SparkSession, users: DataFrame, tables: list[str], user:
     """
     ensure_checkpoint_dir(spark)
     users = users.select(user).where(F.col(user).isNotNull()).distinct().checkpoint()
+    if users.count() <= EVERYWHERE:
+        users = F.broadcast(users)  # so the tables' rows stay where they are
     erased = []
     for table in tables:
         stored = spark.table(table)
-        hit = {row[date]: row["count"] for row in stored.join(users, user, "left_semi")
-               .groupBy(date).count().collect()}
-        erased.append((table, sum(hit.values())))
-        if not hit:
-            continue
-        # Written out before the partitions it is read from are replaced.
-        kept = stored.where(one_of([*hit], date)).join(users, user, "left_anti").select(*stored.columns).checkpoint()
-        left = {row[date] for row in kept.select(date).distinct().collect()}
+        found = stored.select(date, user).join(users.withColumn("_erased", F.lit(1)), user, "left")
+        hit = found.groupBy(date).agg(F.count("*").alias("rows"), F.count("_erased").alias("gone")).where(
+            "gone > 0").collect()
+        erased.append((table, sum(row["gone"] for row in hit)))
+        left = [row[date] for row in hit if row["rows"] > row["gone"]]
         if left:
+            # A dynamic overwrite replaces partitions only after all of their rows were read.
+            kept = stored.where(one_of(left, date)).join(users, user, "left_anti")
             replace_partitions(spark, table, kept, date)
-        for value in hit.keys() - left:
-            clear_partition(spark, table, date, value)
+        for row in hit:
+            if row["rows"] == row["gone"]:
+                clear_partition(spark, table, date, row[date])
         spark.catalog.refreshTable(table)
     return spark.createDataFrame(erased, "table string, erased long")

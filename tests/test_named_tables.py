@@ -78,6 +78,28 @@ def test_erased_users_leave_no_file_and_other_dates_stay(spark, tmp_path):
         assert files(folder) == left
 
 
+@pytest.mark.parametrize("everywhere", [1_000_000, 0])
+def test_erasing_copies_no_other_rows_aside(spark, tmp_path, monkeypatch, everywhere):
+    monkeypatch.setattr("playlytics.sinks.erasure.EVERYWHERE", everywhere)
+    # Events made up for the test: 2,000 users on two days, one of them alone on a third.
+    events = spark.range(6000).selectExpr(
+        "concat('u', id % 2000) AS user_id", "repeat(sha2(string(id), 256), 20) AS note",
+        "date_add(DATE '2026-01-01', int(id % 2)) AS event_date").union(
+        spark.sql("SELECT 'u1', 'alone', DATE '2026-01-03'"))
+    table = f"{fresh_database(spark, str(tmp_path / 'db'))}.events"
+    write_catalog_table(events, table, by=("event_date",))
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, names in os.walk(folder) for f in names)
+
+    before = stored()
+    assert erase_users(spark, events.where("user_id IN ('u1', 'u2')").select("user_id"), [table]).first().erased == 7
+    assert stored() - before < 100_000
+    assert rows(spark.table(table).select(*events.columns)) == rows(events.where("user_id NOT IN ('u1', 'u2')"))
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 2
+
+
 def test_texts_are_split_into_whole_objects():
     assert consecutive_objects(' {"a": 1}\n{"b": "}{"} ') == ['{"a": 1}', '{"b": "}{"}']
     for text in [None, "", " ", '{"a": 1', '{"a": 1} x', '[{"a": 1}]', '{"a": NaN}', '{"a":1}]{"b":2}', '1']:
