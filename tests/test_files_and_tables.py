@@ -2,8 +2,10 @@
 checked by exact round trips on hand-built rows."""
 
 import datetime as dt
+import gzip
 import json
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from playlytics.schemas import EPOCH_EVENTS, JSON_EVENT_SCHEMA
 from playlytics.sinks.files import (keyed_records, read_csv_result, write_csv_result,
                                     write_jsonl)
 from playlytics.sinks.tables import append_with_schema, write_catalog_table
-from playlytics.sources import read_json_lines
+from playlytics.sources import read_json_lines, read_raw_table
 from playlytics.sources.catalog import (infer_and_register, register_external,
                                         repair_partitions, show_partitions)
 
@@ -70,6 +72,18 @@ def test_jsonl_round_trip_and_replace(spark, tmp_path):
                 json.loads(line)
 
 
+def test_jsonl_export_is_compressed_and_whole(spark, sf001, tmp_path):
+    from playlytics.plans.exports import sink_jsonl
+    events = read_raw_table(spark, sf001, "player_events")
+    back = sink_jsonl(spark, sf001, str(tmp_path / "export"))
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, events.select(back.columns).collect()))
+    write_jsonl(events, str(tmp_path / "plain"))
+    plain, export = (list((tmp_path / name).glob("part-*")) for name in ("plain", "export"))
+    assert 3 * sum(p.stat().st_size for p in export) < sum(p.stat().st_size for p in plain)
+    lines = [line for p in export for line in gzip.open(p, "rt", encoding="utf-8")]
+    assert len(lines) == events.count() and all(isinstance(json.loads(line), dict) for line in lines)
+
+
 def test_csv_result_keeps_null_apart_from_empty(spark, tmp_path):
     rows = [(None, 1), ("", 2), (" UK", 3), ("a,b", 4), ('q"x', 5), ("IN", 6),
             ('two\nlines,\n"quoted"', 7), ("a\\b", 8)]
