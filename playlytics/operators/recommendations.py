@@ -8,8 +8,10 @@ runs can recommend without learning again.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -17,6 +19,8 @@ from playlytics.operators.counts import filter_event_type
 from playlytics.session import ensure_checkpoint_dir
 
 NUMBERED = 250_000  # ids that one task numbers
+BLOCK = 4096  # titles that are scored together
+USERS = 16_384  # users that are scored together
 
 
 def title_plays(events: DataFrame, event_type: str = "play") -> DataFrame:
@@ -55,26 +59,80 @@ def learn_tastes(plays: DataFrame, path: str, rank: int = 8, rounds: int = 10, a
     als.fit(strength).save(f"{path}/factors")
 
 
+def best_unplayed(best: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """For each of some users the `best` titles with the highest scores among some titles,
+    without those that the user played and those below the user's `least` score, if there is one.
+    Of equal scores the smaller title number comes first."""
+
+    def choose(users: pd.DataFrame, titles: pd.DataFrame) -> pd.DataFrame:
+        chosen = [pd.DataFrame({"user": np.int32([]), "title": np.int32([]), "rating": np.float32([])})]
+        titles = titles.sort_values("title")
+        numbers, factors = titles["title"].to_numpy(), np.array(titles["features"].tolist(), "f4")
+        for start in range(0, len(users) if len(titles) else 0, 256):
+            some = users.iloc[start:start + 256]
+            scores = np.array(some["features"].tolist(), "f4") @ factors.T
+            played = np.concatenate(some["played"].tolist()).astype(numbers.dtype)
+            player = np.repeat(np.arange(len(some)), some["played"].map(len))
+            place = np.minimum(np.searchsorted(numbers, played), len(numbers) - 1)
+            here = numbers[place] == played
+            scores[player[here], place[here]] = -np.inf
+            least = some["least"].to_numpy("f4", na_value=np.nan)
+            unknown = np.isnan(least)
+            least[unknown] = np.finfo("f4").min
+            if unknown.any() and len(numbers) > best:
+                last = np.partition(scores[unknown], -best, axis=1)[:, -best]
+                least[unknown] = np.maximum(least[unknown], last)
+            row, column = np.divmod(np.flatnonzero(scores >= least[:, None]), len(numbers))
+            order = np.lexsort((column, -scores[row, column], row))
+            row, column = row[order], column[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < best
+            row, column = row[first], column[first]
+            chosen.append(pd.DataFrame({"user": some["user"].to_numpy()[row], "title": numbers[column],
+                                        "rating": scores[row, column]}))
+        return pd.concat(chosen)
+
+    return choose
+
+
+def best_in_blocks(users: DataFrame, titles: DataFrame, best: int) -> DataFrame:
+    """user, title and rating: the `best` unplayed titles in each block that a row of `users` names."""
+    meeting = users.select(F.col("part").alias("with_part"), F.col("block").alias("with_block")).distinct()
+    met = meeting.join(titles, F.col("with_block") == F.col("block")).select(
+        "with_part", "with_block", "title", "features")
+    return users.groupBy("part", "block").cogroup(met.groupBy("with_part", "with_block")).applyInPandas(
+        best_unplayed(best), "user int, title int, rating float")
+
+
 def recommend(spark: SparkSession, path: str, plays: DataFrame, best: int = 10) -> DataFrame:
     """user_id, rank, title_id and score: for each user of `plays` the `best` titles with the
     highest scores among those that the user has not played; fewer if there are no more.
 
     `path` holds a saved model. Users and titles it doesn't know take no part until a model is
-    learned anew. Users are taken in groups by the number of titles they played, up to powers
-    of four: a group's first titles are as many more as its users may have played, so what is
-    scored stays in proportion to the plays.
+    learned anew. No score exceeds the product of the two vectors' lengths. So titles are put
+    into blocks by length, users are scored on the longest ones first, and go on only to blocks
+    that could still hold a better title than those found.
     """
     ensure_checkpoint_dir(spark)
     users, titles = (spark.read.parquet(f"{path}/{name}") for name in ("users", "titles"))
     model = ALSModel.load(f"{path}/factors")
-    played = plays.join(users, "user_id").join(titles, "title_id", "left").select("user", "title").checkpoint()
-    grouped = played.groupBy("user").agg(F.ceil(F.log2(F.count("*")) / 2).cast("int").alias("power")).checkpoint()
-    powers = [row["power"] for row in grouped.select("power").distinct().orderBy("power").collect()]
-    if not powers:
-        return spark.createDataFrame([], "user_id string, rank int, title_id string, score double")
-    first = reduce(DataFrame.union, (model.recommendForUserSubset(
-        grouped.where(F.col("power") == power), best + 4 ** power) for power in powers))
-    scored = first.select("user", F.inline("recommendations")).join(played, ["user", "title"], "left_anti")
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    vectors = model.itemFactors.select(F.col("id").alias("title"), "features", length.alias("length"))
+    blocks = 1 + vectors.count() // BLOCK
+    vectors = vectors.repartitionByRange(blocks, F.desc("length"), "title").withColumn(
+        "block", F.spark_partition_id()).checkpoint()
+    played = plays.join(users, "user_id").join(titles, "title_id", "left").groupBy("user").agg(
+        F.collect_set("title").alias("played"))
+    known = played.join(model.userFactors.withColumnRenamed("id", "user"), "user").withColumn("length", length)
+    parts = 1 + users.count() // USERS
+    known = known.withColumn("part", F.pmod(F.xxhash64("user"), F.lit(parts))).checkpoint()
+    start = known.withColumn("block", F.lit(0)).withColumn("least", F.lit(None).cast("float"))
+    first = best_in_blocks(start, vectors, best).checkpoint()
+    least = first.groupBy("user").agg(F.when(F.count("*") >= best, F.min("rating")).alias("least"))
+    longest = vectors.where("block > 0").groupBy("block").agg(F.max("length").alias("longest"))
+    # A little is added for rounding.
+    better = F.col("least").isNull() | (F.col("length") * F.col("longest") * 1.0001 >= F.col("least"))
+    more = known.join(least, "user", "left").join(F.broadcast(longest), better)
+    scored = first.union(best_in_blocks(more, vectors, best))
     rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("rating"), "title"))
     return (scored.withColumn("rank", rank).where(F.col("rank") <= best).join(users, "user").join(titles, "title")
             .select("user_id", "rank", "title_id", F.col("rating").cast("double").alias("score")))

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+from pyspark.ml.recommendation import ALSModel
+
 from playlytics.operators import recommendations as rec
 from playlytics.sources import read_raw_table
 
@@ -39,3 +42,36 @@ def test_hidden_plays_are_found_more_often_than_by_chance(spark, sf001, tmp_path
     plays = rec.title_plays(read_raw_table(spark, sf001, "player_events"))
     quality = rec.quality_on_hidden_plays(plays, str(tmp_path / "model")).first()
     assert quality.users > 100 and quality.found > quality.by_chance
+
+
+def test_few_titles_are_scored_and_none_is_missed(spark, sf001, tmp_path, monkeypatch):
+    path = str(tmp_path / "model")
+    plays = rec.title_plays(read_raw_table(spark, sf001, "player_events")).checkpoint()
+    rec.learn_tastes(plays, path)
+    met, search = [], rec.best_in_blocks
+
+    def counted(users, titles, best):
+        met.append(users.count())
+        return search(users, titles, best)
+
+    monkeypatch.setattr(rec, "BLOCK", 16)
+    monkeypatch.setattr(rec, "USERS", 100)
+    monkeypatch.setattr(rec, "best_in_blocks", counted)
+    found = {}
+    for r in rec.recommend(spark, path, plays, best=3).orderBy("rank").collect():
+        found.setdefault(r.user_id, []).append((r.title_id, r.score))
+
+    model = ALSModel.load(f"{path}/factors")
+
+    def vectors(names, column, factors):
+        names = spark.read.parquet(f"{path}/{names}").withColumnRenamed(column, "id")
+        return {r[f"{column}_id"]: np.array(r.features) for r in names.join(factors, "id").collect()}
+
+    users, titles = vectors("users", "user", model.userFactors), vectors("titles", "title", model.itemFactors)
+    played = {(r.user_id, r.title_id) for r in plays.collect()}
+    assert found.keys() == users.keys()
+    for user, vector in users.items():
+        scores = {title: vector @ other for title, other in titles.items() if (user, title) not in played}
+        assert np.allclose([score for _, score in found[user]], sorted(scores.values(), reverse=True)[:3], atol=1e-5)
+        assert np.allclose([score for _, score in found[user]], [scores[title] for title, _ in found[user]], atol=1e-5)
+    assert len(titles) > 5 * 16 and sum(met) < 0.6 * len(users) * len(titles) / 16
