@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from playlytics.llm import byte_bpe, decontamination, jaccard_join, line_templates, quality_rules
 from playlytics.llm.queries import table, tokenizer
 from playlytics.llm.tables import stored
+from playlytics.session import hand_on_in_parts
 
 
 def apart(docs: DataFrame, *own: str) -> DataFrame:
@@ -38,6 +39,7 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
     Null and empty texts are too short and go. Repeated rows are judged alike.
     """
+    hand_on_in_parts(spark)
     counted = quality_rules.with_text_counts(apart(docs, "doc_id", "lang", "text"))
     judged = quality_rules.judge(counted, table(spark, folder, "labels"))
     return together(judged.where(~quality_rules.base_failed() & (F.size("broken_rules") == 0)), docs.columns)
@@ -46,6 +48,7 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def drop_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes lines whose template recurs across documents. Every row stays; null texts stay
     null, and repeated rows get the same text."""
+    hand_on_in_parts(spark)
     kept = line_templates.drop_recurring_lines(apart(docs, "doc_id", "text"))
     return together(kept, docs.columns, "kept_text")
 
@@ -56,6 +59,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Of rows with the same doc_id and text one stays. Rows without a doc_id can't be told
     apart, so all of them stay.
     """
+    hand_on_in_parts(spark)
     named = docs.where(F.col("doc_id").isNotNull())
     first = jaccard_join.similar_documents(named).where("component_id = doc_id").select("doc_id").distinct()
     kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
@@ -64,6 +68,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages of benchmark items out of the texts. Every row stays; null texts stay null."""
+    hand_on_in_parts(spark)
     found = decontamination.with_contamination(apart(docs, "doc_id", "text"), table(spark, folder, "benchmark"))
     cut = F.when(F.size("found.spans") > 0, decontamination.remove_spans("text", "found.spans"))
     return together(found.withColumn("cut", cut.otherwise(F.col("text"))), docs.columns, "cut")
@@ -71,6 +76,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each row's text; a null or empty text has none."""
+    hand_on_in_parts(spark)
     encoded = byte_bpe.encode_texts(docs, tokenizer("byte_bpe_50k.tiktoken"))
     return encoded.select("doc_id", "source", "lang", F.size("tokens").alias("n_tokens"), "tokens")
 

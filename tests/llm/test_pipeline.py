@@ -3,6 +3,7 @@
 import os
 import random
 
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -68,3 +69,15 @@ def test_run_gives_the_ids_of_what_is_left(spark, folder):
     found = {r.doc_id: r.tokens for r in corpus_pipeline.run(spark, folder).where(F.col("n_tokens") > 0).collect()}
     assert len(found) == 13 and library.decode(found[2]).split() == prose(2).split() + prose(-3).split()
     assert found[2] == library.encode_ordinary(library.decode(found[2]))
+
+
+@pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
+def test_stages_hand_texts_to_python_in_small_parts(spark, folder, name, stage):
+    @F.pandas_udf("long")
+    def together(texts: pd.Series) -> pd.Series:
+        return pd.Series([texts.str.len().sum()] * len(texts))
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    stage(spark, documents(spark, [(1, prose(1))]), folder)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    assert texts.select(F.max(together("text"))).first()[0] < 5_000_000
