@@ -29,6 +29,16 @@ def rows(spark):
     return spark.createDataFrame([*data, data[-1]], SCHEMA).repartition(3)
 
 
+@needs_tokenizers
+def test_frequent_pieces_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "MAX_PIECES", 50)
+    encoder, encoded = byte_bpe.ByteEncoder(byte_bpe.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))), []
+    plain = encoder.encode_piece
+    monkeypatch.setattr(encoder, "encode_piece", lambda piece: encoded.append(piece) or plain(piece))
+    encoder.encode("".join(f" unwatchable {number}" for number in range(500)))
+    assert encoded.count(" unwatchable") == 1
+
+
 @needs_tokenizers
 def test_token_counts_equal_the_library(rows):
     import sentencepiece
