@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from playlytics.llm import jaccard_join, links, paragraphs
@@ -40,3 +42,15 @@ def test_paragraphs_on_crowded_bands_are_compared(spark, monkeypatch):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = paragraphs.repeated_paragraphs(df).collect()
     assert {r.doc_id for r in found} == set(range(12)) and sum(not r.removed for r in found) == 1
+
+
+def test_counting_shingles_takes_little_more_memory_than_they_do():
+    rng = np.random.default_rng(3)
+    rare, often = rng.permutation(1 << 18).astype(np.uint64), np.repeat(np.uint64(7), 4)
+    values = np.concatenate([rare, often])
+    tracemalloc.start()
+    found = jaccard_join.found_often(values)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_dict("list") == {"shingle": [7], "n": [5]}
+    assert most < values.nbytes / 2
