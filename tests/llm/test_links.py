@@ -1,10 +1,12 @@
 import random
+import time
 import tracemalloc
 
 import numpy as np
 import pytest
 
 from playlytics.llm import jaccard_join, links, paragraphs
+from playlytics.llm.tables import stored
 
 
 @pytest.mark.parametrize("crowd,block", [(32, 256), (1, 5)])
@@ -54,3 +56,19 @@ def test_counting_shingles_takes_little_more_memory_than_they_do():
     tracemalloc.stop()
     assert found.to_dict("list") == {"shingle": [7], "n": [5]}
     assert most < values.nbytes / 2
+
+
+def test_storing_a_table_leaves_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        names = (str(block.name()) for block in spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+            blocks.getAllBlocks()))
+        return {name for name in names if name.startswith("shuffle_")}
+
+    before = shuffled()
+    table = stored(spark.range(1000).repartition(4, "id"), "numbers")
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:  # removed in the background
+        time.sleep(0.1)
+    assert not shuffled() - before and table.count() == 1000
