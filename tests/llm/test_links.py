@@ -3,6 +3,7 @@ import time
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from playlytics.llm import jaccard_join, links, paragraphs
@@ -72,3 +73,24 @@ def test_storing_a_table_leaves_no_shuffle_files(spark):
     while shuffled() - before and time.monotonic() < end:  # removed in the background
         time.sleep(0.1)
     assert not shuffled() - before and table.count() == 1000
+
+
+def test_comparing_a_block_takes_little_memory_however_many_keys_it_has():
+    # Each two neighbours have 200 keys of their own, and all items the crowded key 7.
+    keys = [np.append(7, 100 + item // 2 * 200 + np.arange(200)) for item in range(400)]
+    rows = pd.DataFrame({"key": 7, "low": 0, "high": 0, "part": 0, "item": range(400), "label": range(400), "need": 2,
+                         "size": 201, "keys": keys, "ats": [np.arange(201)] * 400,
+                         "marks": [np.arange(201) == 0] * 400})
+    tracemalloc.start()
+    found = links.pairs_in_block(rows)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(zip(found["one"], found["other"])) == [(i, i + 1) for i in range(0, 400, 2)]
+    assert most < 40e6
+
+
+def test_shared_keys_deals_the_entries_once(spark):
+    entries = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (3, 3), (3, 3)], "key long, item long")
+    shared = links.shared_keys(entries)
+    assert sorted(map(tuple, shared.select("key", "item", "held").collect())) == [(1, 1, 2), (1, 2, 2)]
+    assert shared._jdf.queryExecution().sparkPlan().toString().count("Scan") == 1
